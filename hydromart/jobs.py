@@ -51,3 +51,75 @@ def result_lab_prep_zones(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return transforms.result_lab_prep_zones(s.sample_result, s.result_lab_sample_prep,
                                             s.time_zone)
+
+
+# --- logs and feeds -------------------------------------------------------------------
+
+def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every log file, numbered from 1, with the log's identity."""
+    from hydromart.sources.logs import log_lines
+    return log_lines(Snapshot(spark, root).log_file)
+
+
+def scan_run_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines matching an error rule, with the lowest matching rule."""
+    from hydromart.operators.runlog import scan_logs
+    return scan_logs(Snapshot(spark, root).log_file)
+
+
+def step_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Start, end and elapsed time of each refresh step, in UTC."""
+    from hydromart.operators import runlog
+    return runlog.step_durations(Snapshot(spark, root).log_file)
+
+
+def run_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each refresh run finished, which step failed and the first error line."""
+    from hydromart.operators import runlog
+    return runlog.run_failure_report(Snapshot(spark, root).log_file)
+
+
+def export_job_id(spark: SparkSession, root: str) -> DataFrame:
+    """Job id of each export log: its last clock string by position."""
+    from hydromart.operators import feeds
+    return feeds.job_ids(feeds.export_logs(Snapshot(spark, root).log_file))
+
+
+def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Dump pieces each export log names, with the first line naming them."""
+    from hydromart.operators import feeds
+    return feeds.manifest(feeds.export_logs(Snapshot(spark, root).log_file))
+
+
+def detect_new_export(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: is the export complete and newer than the processed marker, and its job id."""
+    from hydromart.operators import feeds
+    s = Snapshot(spark, root)
+    return feeds.detect_new_exports(s.log_file, s.file_listing)
+
+
+def export_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: export age, marker lag, pieces named and pieces landed."""
+    from hydromart.operators import feeds
+    s = Snapshot(spark, root)
+    return feeds.export_freshness(s.log_file, s.file_listing)
+
+
+def fetch_export_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Landing plan of feeds to load: stale pieces to delete, pieces to fetch or missing."""
+    from hydromart.operators import feeds
+    s = Snapshot(spark, root)
+    return feeds.landing_plan(s.log_file, s.file_listing)
+
+
+def mark_export_processed(spark: SparkSession, root: str) -> DataFrame:
+    """Processed markers after loading every feed with a new complete export.
+
+    The new marker state is written as a new version under the shared folder and read back.
+    """
+    from hydromart.operators import feeds
+    from hydromart.plans.markers import write_marker_state
+    s = Snapshot(spark, root)
+    loaded = feeds.detect_new_exports(s.log_file, s.file_listing).where("action = 'load'")
+    state = feeds.marker_state(s.log_file, s.file_listing, loaded)
+    return write_marker_state(spark, state)

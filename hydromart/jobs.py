@@ -123,3 +123,68 @@ def mark_export_processed(spark: SparkSession, root: str) -> DataFrame:
     loaded = feeds.detect_new_exports(s.log_file, s.file_listing).where("action = 'load'")
     state = feeds.marker_state(s.log_file, s.file_listing, loaded)
     return write_marker_state(spark, state)
+
+
+# --- checks and statistics ------------------------------------------------------------
+
+def _tables(s: Snapshot, names) -> dict[str, DataFrame]:
+    return {n: s.table(n) for n in names}
+
+
+def check_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared constraint: distinct child keys naming no parent, and pass or fail."""
+    from hydromart.operators import quality
+    s = Snapshot(spark, root)
+    tables = _tables(s, ("activity", "monitoring_location", "sample_result", "activity_metric",
+                         "result_detect_quant_limit", "result_lab_sample_prep"))
+    return quality.referential_integrity(spark, tables)
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every child row whose foreign key names no parent."""
+    from hydromart.operators import quality
+    s = Snapshot(spark, root)
+    tables = _tables(s, ("activity", "monitoring_location", "sample_result", "activity_metric",
+                         "result_detect_quant_limit", "result_lab_sample_prep"))
+    return quality.orphans(tables)
+
+
+def analyze_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every staging table and statistics of its key columns."""
+    from hydromart.model import SNAPSHOT_TABLES
+    from hydromart.operators import quality
+    s = Snapshot(spark, root)
+    tables = _tables(s, SNAPSHOT_TABLES)
+    return quality.table_statistics(tables, {n: quality.uid_columns(df)
+                                             for n, df in tables.items()})
+
+
+def time_zone_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and unknown time-zone keys per table and column."""
+    from hydromart.operators import quality
+    s = Snapshot(spark, root)
+    return quality.time_zone_keys(s.activity, s.result_lab_sample_prep, s.time_zone)
+
+
+def code_usage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Uses of each code key by stations, activities, results, limits and metrics."""
+    from hydromart.operators import quality
+    s = Snapshot(spark, root)
+    tables = _tables(s, ("monitoring_location", "activity", "sample_result",
+                         "result_detect_quant_limit", "activity_metric"))
+    return quality.code_usage(tables, s.ref_code)
+
+
+def create_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Activity and result counts and sampling dates per station, organisation and overall."""
+    from hydromart.operators.summaries import build_summaries
+    s = Snapshot(spark, root)
+    return build_summaries(s.monitoring_location, s.current_activity, s.current_result)
+
+
+def create_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct codes in use with descriptions completed from partner data."""
+    from hydromart.operators.summaries import build_codes
+    s = Snapshot(spark, root)
+    return build_codes(s.monitoring_location, s.current_activity, s.current_result,
+                       s.organization, s.characteristic, s.ref_code)

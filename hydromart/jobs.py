@@ -188,3 +188,213 @@ def create_codes(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return build_codes(s.monitoring_location, s.current_activity, s.current_result,
                        s.organization, s.characteristic, s.ref_code)
+
+
+# --- result reports -------------------------------------------------------------------
+
+def latest_result_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One current version per result, with the number of distinct versions."""
+    from pyspark.sql import functions as F
+
+    from hydromart.operators.versions import latest_versions
+    out = latest_versions(Snapshot(spark, root).sample_result, "res_uid", "res_last_change",
+                          count_versions="versions")
+    return out.withColumn("versions", F.col("versions").cast("int"))
+
+
+def parse_result_measure(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric value, censoring qualifier and kind of each current result's measure."""
+    from hydromart.operators.reports import parse_measures
+    return parse_measures(Snapshot(spark, root).current_result)
+
+
+def result_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes between consecutive versions of results."""
+    from hydromart.operators.reports import status_transitions
+    s = Snapshot(spark, root)
+    return status_transitions(s.sample_result, s.ref_code)
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Results as of 2024-01-01 against current results: added, changed or unchanged."""
+    from hydromart.operators import reports
+    return reports.snapshot_changes(Snapshot(spark, root).sample_result)
+
+
+def station_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stations with missing, zero, out-of-range, swapped or sign-flipped coordinates."""
+    from hydromart.operators.reports import coordinate_flags
+    return coordinate_flags(Snapshot(spark, root).monitoring_location)
+
+
+def site_results_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Current numeric pH results in state 06 sampled 2010-2019, with site and time."""
+    from hydromart.operators.reports import site_results
+    s = Snapshot(spark, root)
+    return site_results(s.current_result, s.current_activity, s.monitoring_location,
+                        s.characteristic)
+
+
+def monthly_state_means(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean value per state, characteristic and unit, with month-over-month change."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.monthly_state_means(s.current_result, s.current_activity,
+                                       s.monitoring_location)
+
+
+def duplicate_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Current activities entered twice: same station, start, type and media."""
+    from hydromart.operators import reports
+    return reports.duplicate_activities(Snapshot(spark, root).current_activity)
+
+
+def late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Activities and results changed over a year after sampling, per organisation and year."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.late_changes(s.activity, s.sample_result, s.current_activity)
+
+
+def result_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Current results failing validation, with every reason.
+
+    Failing rows are written to a quarantine table and passing rows to a clean table,
+    both under the shared folder; the quarantine table is returned.
+    """
+    from hydromart.plans.quarantine import split_results
+    s = Snapshot(spark, root)
+    return split_results(spark, s.current_result, s.activity, s.characteristic, s.ref_code)
+
+
+def holding_time_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Lab preparations started more than 48 hours after sampling, compared in UTC."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.holding_time_violations(s.result_lab_sample_prep, s.current_result,
+                                           s.current_activity, s.time_zone)
+
+
+def lab_prep_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed time of lab preparations per method, across time zones."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.lab_prep_durations(s.result_lab_sample_prep, s.time_zone)
+
+
+def nondetect_with_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Results below detection with the detection limit to report."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.nondetects_with_limits(s.current_result, s.result_detect_quant_limit,
+                                          s.ref_code)
+
+
+def period_of_record(spark: SparkSession, root: str) -> DataFrame:
+    """First and last sample date, sampling days and years per station and characteristic."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.period_of_record(s.current_result, s.current_activity, s.monitoring_location)
+
+
+def unit_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Characteristics reported in more than one unit, with counts per unit."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.unit_mix(s.current_result, s.characteristic, s.ref_code)
+
+
+def detection_limit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Detection and quantitation limits per characteristic, limit type and unit."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.detection_limit_summary(s.result_detect_quant_limit, s.current_result)
+
+
+def metric_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Biological metric values per metric type, station and year."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.metric_summary(s.activity_metric, s.current_activity, s.monitoring_location)
+
+
+def station_characteristic_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count, min, max, mean and exact median of numeric results per station, characteristic, unit."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.station_characteristic_stats(s.current_result, s.current_activity,
+                                                s.monitoring_location)
+
+
+def state_year_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Results per state, characteristic group and year, with state subtotals and a total."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.state_year_rollup(s.current_result, s.current_activity, s.monitoring_location,
+                                     s.characteristic)
+
+
+def org_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stations, activities, results and rejected share per organisation and year."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.org_year_summary(s.current_activity, s.current_result, s.organization,
+                                    s.ref_code)
+
+
+def wide_activity_results(spark: SparkSession, root: str) -> DataFrame:
+    """One row per activity with pH, temperature, oxygen, conductance and turbidity columns."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.wide_activity_results(s.current_result, s.current_activity, s.characteristic)
+
+
+def watershed_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Stations and results per hydrologic unit at 2, 4, 6 and 8 digits."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.watershed_rollup(s.monitoring_location, s.current_activity, s.current_result)
+
+
+def comment_term_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words of lab comments with the number of results and occurrences."""
+    from hydromart.operators import reports
+    return reports.comment_terms(Snapshot(spark, root).current_result)
+
+
+def sampling_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps of more than a year between consecutive sampling dates of a station."""
+    from hydromart.operators import reports
+    return reports.sampling_gaps(Snapshot(spark, root).current_activity)
+
+
+def station_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Field visits: a station's activities starting within two hours of the previous one."""
+    from hydromart.operators import reports
+    return reports.station_visits(Snapshot(spark, root).current_activity)
+
+
+def station_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend per year of each station, characteristic and unit."""
+    from hydromart.operators import reports
+    s = Snapshot(spark, root)
+    return reports.linear_trends(reports.trend_points(s.current_result, s.current_activity))
+
+
+def result_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Results far from their characteristic's median, in median absolute deviations."""
+    from hydromart.operators import reports
+    return reports.outlier_flags(Snapshot(spark, root).current_result)
+
+
+def iterative_sigma_clip(spark: SparkSession, root: str) -> DataFrame:
+    """Robust mean and spread per characteristic and unit after repeated 3-sigma clipping."""
+    from pyspark.sql import functions as F
+
+    from hydromart.operators.reports import with_value
+    from hydromart.operators.stats import sigma_clip
+    from hydromart.session import checkpoint_root
+    checkpoint_root(spark)
+    res = with_value(Snapshot(spark, root).current_result).where(
+        F.col("msunt_uid").isNotNull())
+    return sigma_clip(res, ["chr_uid", "msunt_uid"], "value")

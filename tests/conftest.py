@@ -60,7 +60,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -74,6 +74,13 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    """Order rows by their exact columns first, floats last and coarsely rounded."""
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    approx = tuple(f"{v:.3g}" for v in row if isinstance(v, float))
+    return exact + approx
+
+
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return a == b or abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
@@ -86,8 +93,8 @@ def assert_same_rows(spark_df, sql: str, root: str):
     """Compare a Spark result with reference SQL: same columns and same multiset of rows."""
     cols, expected = duck_rows(root, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=repr)
-    exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
     assert len(got) == len(exp), (len(got), len(exp))
     bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
     assert not bad, bad[:5]

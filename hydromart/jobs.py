@@ -398,3 +398,85 @@ def iterative_sigma_clip(spark: SparkSession, root: str) -> DataFrame:
     res = with_value(Snapshot(spark, root).current_result).where(
         F.col("msunt_uid").isNotNull())
     return sigma_clip(res, ["chr_uid", "msunt_uid"], "value")
+
+
+# --- the refresh ----------------------------------------------------------------------
+
+def _new_warehouse(spark: SparkSession, purpose: str):
+    from hydromart.plans.warehouse import Warehouse
+    from hydromart.session import fresh_folder
+    return Warehouse(spark, fresh_folder(spark, purpose))
+
+
+def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Load the ten listed snapshot tables into staging with their declared schemas."""
+    from hydromart.plans.refresh import load_snapshot as load
+    from hydromart.session import fresh_folder
+    staging = fresh_folder(spark, "staging")
+    counts = load(spark, root, staging)
+    counts.write.mode("overwrite").parquet(f"{staging}/_row_counts")
+    return spark.read.parquet(f"{staging}/_row_counts")
+
+
+def analyze_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of the staged warehouse tables, stored beside them and returned."""
+    from hydromart.plans import refresh
+    s = Snapshot(spark, root)
+    wh = _new_warehouse(spark, "analyze")
+    built = refresh.build_warehouse_tables({t: s.table(t) for t in refresh.SNAPSHOT_TABLES})
+    staged = {t: spark.read.parquet(wh.stage(built[t], t, "run"))
+              for t in ("station", "activity", "activity_metric", "result", "detection_limit")}
+    path = f"{wh.root}/staging/run/statistics"
+    refresh.warehouse_statistics(staged).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def validate_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the staged tables and their change against the tolerated values.
+
+    A first load into an empty warehouse: no live counts, default rules (non-empty,
+    at most 10% change).
+    """
+    from hydromart.operators import quality
+    from hydromart.plans import refresh
+    s = Snapshot(spark, root)
+    built = refresh.build_warehouse_tables({t: s.table(t) for t in refresh.SNAPSHOT_TABLES})
+    entity = {t: built[t] for t in ("station", "activity", "activity_metric", "result",
+                                    "detection_limit")}
+    rules = quality.default_rules(spark, list(entity))
+    return quality.validate_counts(refresh.staged_counts(entity), None, rules)
+
+
+def install_source(spark: SparkSession, root: str) -> DataFrame:
+    """Publish source 3's staged tables into fresh live tables and record the load."""
+    from hydromart.model import DATA_SOURCE_ID, WAREHOUSE_TABLES
+    from hydromart.operators import feeds
+    from hydromart.plans import refresh
+    s = Snapshot(spark, root)
+    wh = _new_warehouse(spark, "install")
+    built = refresh.build_warehouse_tables({t: s.table(t) for t in refresh.SNAPSHOT_TABLES})
+    staged = {t: wh.stage(built[t], t, "install") for t in WAREHOUSE_TABLES}
+    wh.publish(staged, DATA_SOURCE_ID)
+    job = feeds.job_ids(feeds.export_logs(s.log_file)).orderBy(
+        "job_time", "log_id", ascending=False).select("job_id").limit(1).collect()
+    wh.record_last_load(DATA_SOURCE_ID, job[0]["job_id"] if job else None)
+    return wh.live_counts(WAREHOUSE_TABLES, DATA_SOURCE_ID)
+
+
+def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One whole refresh into a fresh warehouse; per table the rows and whether published."""
+    from hydromart.plans.refresh import run_refresh
+    return run_refresh(spark, root, _new_warehouse(spark, "refresh"))
+
+
+def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh stopped after loading, then rerun: the live rows of source 3 afterwards."""
+    from hydromart.model import WAREHOUSE_TABLES
+    from hydromart.plans.refresh import RefreshConfig, RefreshStopped, run_refresh
+    wh = _new_warehouse(spark, "restart")
+    try:
+        run_refresh(spark, root, wh, RefreshConfig(stop_after="load"))
+    except RefreshStopped:
+        pass
+    run_refresh(spark, root, wh).collect()
+    return wh.live_counts(WAREHOUSE_TABLES).select("table_name", "live_rows")

@@ -65,14 +65,15 @@ def markers(file_listing: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def detect_new_exports(log_file: DataFrame, file_listing: DataFrame,
-                       phrase: str = SUCCESS_PHRASE) -> DataFrame:
+                       phrase: str = SUCCESS_PHRASE, marks: DataFrame | None = None) -> DataFrame:
     """Per export log: complete, newer than its marker, the job id and the action.
 
     Actions: 'error' for an incomplete log or a new one without job id or piece names,
     'skip' for a complete log that is not newer than the marker, else 'load'.
     """
     exports = export_logs(log_file)
-    marks = markers(file_listing, exports)
+    if marks is None:
+        marks = markers(file_listing, exports)
     last_clock = F.try_element_at(F.regexp_extract_all("body", F.lit(JOB_ID_PATTERN), 0),
                                   F.lit(-1))
     has_piece = F.size(F.regexp_extract_all("body", piece_pattern(F.col("feed")), 0)) > 0
@@ -120,7 +121,7 @@ def export_freshness(log_file: DataFrame, file_listing: DataFrame,
 
 
 def landing_plan(log_file: DataFrame, file_listing: DataFrame,
-                 base_url: str = DOWNLOAD_BASE) -> DataFrame:
+                 base_url: str = DOWNLOAD_BASE, marks: DataFrame | None = None) -> DataFrame:
     """Pieces to delete, fetch or report missing for feeds whose export is to be loaded.
 
     'delete': a local piece of any feed's dump set not in the manifest; 'fetch': a listed
@@ -128,7 +129,7 @@ def landing_plan(log_file: DataFrame, file_listing: DataFrame,
     a listed piece the server does not have.  This is a true anti join, so the order of
     names in the log does not matter.
     """
-    feeds = detect_new_exports(log_file, file_listing).where(F.col("action") == "load").select(
+    feeds = detect_new_exports(log_file, file_listing, marks=marks).where(F.col("action") == "load").select(
         "feed")
     exports = export_logs(log_file).join(feeds, "feed", "left_semi")
     listed = manifest(exports).select("feed", "file_name")
@@ -158,10 +159,14 @@ def landing_plan(log_file: DataFrame, file_listing: DataFrame,
 
 
 def marker_state(log_file: DataFrame, file_listing: DataFrame,
-                 loaded_feeds: DataFrame) -> DataFrame:
-    """Processed markers after a run: loaded feeds move to their export log's time."""
+                 loaded_feeds: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Processed markers after a run: loaded feeds move to their export log's time.
+
+    ``before`` is the marker state before the run; by default the local '.ref' files.
+    """
     exports = export_logs(log_file)
-    before = markers(file_listing, exports)
+    if before is None:
+        before = markers(file_listing, exports)
     moved = (exports.join(loaded_feeds.select("feed").distinct(), "feed", "left_semi")
              .groupBy("feed").agg(F.max("modified_at").alias("marked_at")))
     kept = before.join(moved.select("feed"), "feed", "left_anti")

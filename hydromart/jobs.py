@@ -480,3 +480,30 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
         pass
     run_refresh(spark, root, wh).collect()
     return wh.live_counts(WAREHOUSE_TABLES).select("table_name", "live_rows")
+
+
+# --- station geometry -----------------------------------------------------------------
+
+def colocated_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of valid stations within 100 m of each other."""
+    from hydromart.operators import spatial
+    st = spatial.valid_stations(Snapshot(spark, root).monitoring_location)
+    return spatial.colocated_pairs(st)
+
+
+def nearest_station(spark: SparkSession, root: str) -> DataFrame:
+    """For every valid station the nearest other valid station and its distance."""
+    from hydromart.operators import spatial
+    from hydromart.session import checkpoint_root
+    checkpoint_root(spark)
+    st = spatial.valid_stations(Snapshot(spark, root).monitoring_location).checkpoint()
+    return spatial.nearest_stations(st)
+
+
+def station_colocation_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Sites: connected groups of stations each within 100 m of another in the group."""
+    from hydromart.operators import spatial
+    from hydromart.session import checkpoint_root
+    checkpoint_root(spark)
+    st = spatial.valid_stations(Snapshot(spark, root).monitoring_location).checkpoint()
+    return spatial.connected_groups(st.select("mloc_uid"), spatial.colocated_pairs(st))

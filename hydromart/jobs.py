@@ -507,3 +507,38 @@ def station_colocation_groups(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     st = spatial.valid_stations(Snapshot(spark, root).monitoring_location).checkpoint()
     return spatial.connected_groups(st.select("mloc_uid"), spatial.colocated_pairs(st))
+
+
+# --- estimates and samples ------------------------------------------------------------
+
+def approx_distinct_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct stations per characteristic and year (1% relative error)."""
+    from hydromart.operators.estimates import distinct_stations
+    s = Snapshot(spark, root)
+    return distinct_stations(s.sample_result, s.current_activity)
+
+
+def approx_characteristic_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated 10th, 50th and 90th percentiles per characteristic and unit."""
+    from pyspark.sql import functions as F
+
+    from hydromart.operators.estimates import characteristic_quantiles
+    from hydromart.operators.reports import with_value
+    res = with_value(Snapshot(spark, root).current_result).where(
+        F.col("value").isNotNull() & F.col("msunt_uid").isNotNull())
+    return characteristic_quantiles(res)
+
+
+def approx_top_characteristics(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most measured characteristics per state, with result counts."""
+    from hydromart.operators.estimates import top_characteristics
+    s = Snapshot(spark, root)
+    return top_characteristics(s.sample_result, s.current_activity, s.monitoring_location)
+
+
+def stratified_result_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded uniform sample of current results, exactly k per characteristic."""
+    from hydromart.operators.estimates import stratified_sample
+    res = Snapshot(spark, root).current_result.select("res_uid", "chr_uid", "res_measure",
+                                                      "res_last_change")
+    return stratified_sample(res, "chr_uid", "res_uid")

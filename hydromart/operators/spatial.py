@@ -59,7 +59,7 @@ def colocated_pairs(stations: DataFrame, within_m: float = NEAR_M) -> DataFrame:
 
 def nearest_stations(stations: DataFrame, sides=SEARCH_SIDES) -> DataFrame:
     """For each valid station, the nearest other one (ties: smallest uid) and its distance."""
-    pending = stations.select("mloc_uid", "latitude", "longitude")
+    pending = stations.select("mloc_uid", "latitude", "longitude").checkpoint()
     settled = []
     for i, side in enumerate(sides):
         cand = _candidates(pending, stations, side).where(F.col("a") != F.col("b"))
@@ -67,10 +67,12 @@ def nearest_stations(stations: DataFrame, sides=SEARCH_SIDES) -> DataFrame:
         last = i == len(sides) - 1
         done = best if last else best.where(F.col("best.distance_m") <= side)
         done = done.select(F.col("a").alias("mloc_uid"), F.col("best.b").alias("nearest_uid"),
-                           F.col("best.distance_m").alias("distance_m")).checkpoint()
+                           F.col("best.distance_m").alias("distance_m"))
         settled.append(done)
         if last:
             break
+        # Unsettled stations feed the next level; checkpointing them keeps each level's
+        # work from being recomputed by the levels after it.
         pending = pending.join(done.select("mloc_uid"), "mloc_uid", "left_anti").checkpoint()
         if pending.isEmpty():
             break

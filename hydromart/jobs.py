@@ -542,3 +542,24 @@ def stratified_result_sample(spark: SparkSession, root: str) -> DataFrame:
     res = Snapshot(spark, root).current_result.select("res_uid", "chr_uid", "res_measure",
                                                       "res_last_change")
     return stratified_sample(res, "chr_uid", "res_uid")
+
+
+# --- models ---------------------------------------------------------------------------
+
+def rejection_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of rejection for held-out and preliminary results, learned from reviewed ones."""
+    from hydromart.operators.models import rejection_risk
+    s = Snapshot(spark, root)
+    return rejection_risk(s.current_result, s.ref_code)
+
+
+def missing_unit_model(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed units for numeric results without one (and for held-out results)."""
+    from hydromart.operators.models import unit_proposals
+    return unit_proposals(Snapshot(spark, root).current_result)
+
+
+def org_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Organisations whose names are equal once Unicode form, case and spacing are folded."""
+    from hydromart.operators.reports import organization_name_duplicates
+    return organization_name_duplicates(Snapshot(spark, root).organization)

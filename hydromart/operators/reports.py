@@ -512,3 +512,15 @@ def outlier_flags(results: DataFrame, min_group: int = 10, k: float = 5.0) -> Da
     return (res.select("res_uid", *keys, "value").join(stats, keys)
             .where(dev > k * F.col("mad"))
             .select("res_uid", *keys, "value", "med", "mad", (dev / F.col("mad")).alias("score")))
+
+
+def organization_name_duplicates(organization: DataFrame) -> DataFrame:
+    """Organisations whose names agree once Unicode form, case and spacing are folded."""
+    from hydromart.functions.text import folded_name
+    orgs = organization.where(F.col("org_name").isNotNull()).select(
+        "org_uid", "org_name", folded_name("org_name").alias("norm_name"))
+    return (orgs.groupBy("norm_name")
+            .agg(F.count_distinct("org_uid").alias("n"),
+                 F.sort_array(F.collect_set("org_uid")).alias("org_uids"),
+                 F.sort_array(F.collect_set("org_name")).alias("names"))
+            .where(F.col("n") >= 2))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,7 +126,7 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
                 config: RefreshConfig | None = None) -> DataFrame:
     """Run one whole refresh; returns ``(table_name, row_count, published)``."""
     config = config or RefreshConfig()
-    run_id = datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run_id = datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     log = config.log
 
     def done(step: str, status: str = "ok") -> None:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,7 +161,7 @@ class Warehouse:
     def record_last_load(self, source_id: int, job_id: str | None,
                          completed_at: datetime | None = None) -> DataFrame:
         """Upsert the last-load record of ``source_id``; other sources' rows stay."""
-        when = completed_at or datetime.utcnow().replace(microsecond=0)
+        when = completed_at or datetime.now(timezone.utc).replace(tzinfo=None).replace(microsecond=0)
         new = self.spark.createDataFrame(
             [(source_id, job_id, when)],
             "data_source_id int, job_id string, completed_at timestamp_ntz")

@@ -563,3 +563,35 @@ def org_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Organisations whose names are equal once Unicode form, case and spacing are folded."""
     from hydromart.operators.reports import organization_name_duplicates
     return organization_name_duplicates(Snapshot(spark, root).organization)
+
+
+# --- trends ---------------------------------------------------------------------------
+
+def sens_slope_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Sen's slope and Mann-Kendall S per station, characteristic and unit (4+ points)."""
+    from hydromart.operators import reports, trends
+    s = Snapshot(spark, root)
+    return trends.sens_slopes(reports.trend_points(s.current_result, s.current_activity))
+
+
+def seasonal_trend_test(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal Kendall test per station and characteristic, seasons being months.
+
+    One value per station, characteristic, year and month (the month's mean of numeric
+    results, units not converted); series need two or more years.
+    """
+    from pyspark.sql import functions as F
+
+    from hydromart.operators import reports, trends
+    s = Snapshot(spark, root)
+    res = reports.with_value(s.current_result).where(F.col("value").isNotNull())
+    acts = s.current_activity.where(F.col("mloc_uid").isNotNull() & (
+        F.to_date("act_start_time") > F.lit("1900-01-01").cast("date")))
+    monthly = (res.select("act_uid", "chr_uid", "value")
+               .join(acts.select("act_uid", "mloc_uid", "act_start_time"), "act_uid")
+               .groupBy("mloc_uid", "chr_uid", F.year("act_start_time").alias("year"),
+                        F.month("act_start_time").alias("season"))
+               .agg(F.avg("value").alias("value")))
+    enough = (monthly.groupBy("mloc_uid", "chr_uid").agg(F.count_distinct("year").alias("_y"))
+              .where(F.col("_y") >= 2).drop("_y"))
+    return trends.seasonal_kendall(monthly.join(enough, ["mloc_uid", "chr_uid"], "left_semi"))

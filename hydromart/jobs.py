@@ -411,10 +411,10 @@ def _new_warehouse(spark: SparkSession, purpose: str):
 def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Load the ten listed snapshot tables into staging with their declared schemas."""
     from hydromart.plans.refresh import load_snapshot as load
-    from hydromart.session import fresh_folder
-    staging = fresh_folder(spark, "staging")
-    counts = load(spark, root, staging)
-    counts.write.mode("overwrite").parquet(f"{staging}/_row_counts")
+    wh = _new_warehouse(spark, "staging")
+    staging = f"{wh.root}/staging"
+    counts = load(spark, root, staging, wh.database)
+    counts.write.parquet(f"{staging}/_row_counts")
     return spark.read.parquet(f"{staging}/_row_counts")
 
 
@@ -427,7 +427,7 @@ def analyze_warehouse(spark: SparkSession, root: str) -> DataFrame:
     staged = {t: spark.read.parquet(wh.stage(built[t], t, "run"))
               for t in ("station", "activity", "activity_metric", "result", "detection_limit")}
     path = f"{wh.root}/staging/run/statistics"
-    refresh.warehouse_statistics(staged).write.mode("overwrite").parquet(path)
+    refresh.warehouse_statistics(staged).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -14,5 +14,5 @@ from hydromart.session import fresh_folder
 
 def write_marker_state(spark: SparkSession, state: DataFrame, folder: str | None = None) -> DataFrame:
     path = folder or fresh_folder(spark, "markers")
-    state.select("feed", "marked_at").write.mode("overwrite").parquet(path)
+    state.select("feed", "marked_at").write.parquet(path)
     return spark.read.parquet(path)

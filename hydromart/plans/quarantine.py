@@ -19,11 +19,11 @@ def split_results(spark: SparkSession, results: DataFrame, activity: DataFrame,
     """
     base = folder or fresh_folder(spark, "quarantine")
     checked = quarantine_reasons(results, activity, characteristic, ref_code)
-    checked.write.mode("overwrite").parquet(f"{base}/checked")
+    checked.write.parquet(f"{base}/checked")
     stored = spark.read.parquet(f"{base}/checked")
     failing = stored.where(F.size("reasons") > 0)
-    failing.select("res_uid", "res_measure", "reasons").write.mode("overwrite").parquet(
+    failing.select("res_uid", "res_measure", "reasons").write.parquet(
         f"{base}/quarantine")
-    stored.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
+    stored.where(F.size("reasons") == 0).drop("reasons").write.parquet(
         f"{base}/clean")
     return spark.read.parquet(f"{base}/quarantine")

@@ -44,20 +44,34 @@ class RefreshConfig:
     log: list[tuple[str, str]] = field(default_factory=list)
 
 
-def load_snapshot(spark: SparkSession, snapshot_root: str, staging_root: str,
+def staging_table(database: str, name: str) -> str:
+    return f"{database}.stg_{name}"
+
+
+def load_snapshot(spark: SparkSession, snapshot_root: str, staging_root: str, database: str,
                   tables: tuple[str, ...] = SNAPSHOT_TABLES) -> DataFrame:
     """Copy the listed tables, with declared schemas, into staging; replace each whole.
 
-    A listed table missing from the snapshot fails the load (the read raises); tables
+    Each table is written to a new folder under ``staging_root`` and the catalog table
+    ``<database>.stg_<name>`` is re-created over it, so rows and schema of an earlier
+    staging table are replaced without deleting anything.  A listed table missing from
+    the snapshot fails the load (the read raises) before any table is switched; tables
     not listed are not read.  Returns ``(table_name, row_count)`` of the staged copies.
     """
-    counts = []
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    written = {}
     for name in tables:
         if name not in SNAPSHOT_SCHEMAS:
             raise ValueError(f"no declared schema for table {name}")
-        df = read_table(spark, snapshot_root, name)
-        df.write.mode("overwrite").parquet(f"{staging_root}/{name}")
-        staged = spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(f"{staging_root}/{name}")
+        path = f"{staging_root}/{name}/{uuid.uuid4().hex[:12]}"
+        read_table(spark, snapshot_root, name).write.parquet(path)
+        written[name] = path
+    counts = []
+    for name, path in written.items():
+        full = staging_table(database, name)
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        staged = spark.table(full)
         counts.append(staged.groupBy().agg(F.count("*").alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
@@ -66,10 +80,9 @@ def load_snapshot(spark: SparkSession, snapshot_root: str, staging_root: str,
     return out.select("table_name", F.col("row_count").cast("bigint"))
 
 
-def staged_snapshot(spark: SparkSession, staging_root: str,
+def staged_snapshot(spark: SparkSession, database: str,
                     tables: tuple[str, ...] = SNAPSHOT_TABLES) -> dict[str, DataFrame]:
-    return {t: spark.read.schema(SNAPSHOT_SCHEMAS[t]).parquet(f"{staging_root}/{t}")
-            for t in tables}
+    return {t: spark.table(staging_table(database, t)) for t in tables}
 
 
 def build_warehouse_tables(src: dict[str, DataFrame],
@@ -154,11 +167,12 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     done("detect")
 
     staging = f"{warehouse.root}/staging/{run_id}"
-    load_snapshot(spark, snapshot_root, f"{staging}/snapshot", config.tables).collect()
+    load_snapshot(spark, snapshot_root, f"{staging}/snapshot", warehouse.database,
+                  config.tables).collect()
     done("load")
-    src = staged_snapshot(spark, f"{staging}/snapshot", config.tables)
+    src = staged_snapshot(spark, warehouse.database, config.tables)
     stats = quality.table_statistics(src, {n: quality.uid_columns(df) for n, df in src.items()})
-    stats.write.mode("overwrite").parquet(f"{staging}/statistics/snapshot")
+    stats.write.parquet(f"{staging}/statistics/snapshot")
     done("analyze_staging")
 
     built = build_warehouse_tables(src, config.source_id)
@@ -178,7 +192,7 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
         return _report(warehouse, staged_dfs, config.source_id, False)
     done("check_integrity")
 
-    warehouse_statistics(staged_dfs).write.mode("overwrite").parquet(
+    warehouse_statistics(staged_dfs).write.parquet(
         f"{staging}/statistics/warehouse")
     done("analyze_warehouse")
 

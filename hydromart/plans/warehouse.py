@@ -61,7 +61,7 @@ class Warehouse:
         key = CLUSTER_KEYS.get(table)
         if key and key in data.columns:
             data = data.sortWithinPartitions(key)
-        data.write.mode("overwrite").parquet(path)
+        data.write.parquet(path)
         return path
 
     # --- publish --------------------------------------------------------------------
@@ -149,7 +149,7 @@ class Warehouse:
     def write_state(self, name: str, df: DataFrame) -> DataFrame:
         """Write a whole new version of a small state table and switch to it."""
         path = self.new_folder("state", name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         full = f"{self.database}.{name}"
         if self.exists(full):
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")

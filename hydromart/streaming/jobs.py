@@ -14,7 +14,7 @@ repeats output:
                      rules; appended to a Parquet sink, which commits exactly once.
 * export watch     - each arriving export log is judged against the static markers; the
                      decisions of a micro-batch are written under its batch id (a replay
-                     rewrites the same folder), and ``load`` decisions call a trigger.
+                     adds an identical attempt), and ``load`` decisions call a trigger.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def daily_station_counts_stream(spark: SparkSession, results: DataFrame, activit
                .groupBy("mloc_uid", "sample_date").agg(F.count("*").alias("results")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_root}/v={batch_id:012d}")
+        # a replayed batch writes a second, identical attempt; nothing is overwritten
+        batch.write.parquet(f"{out_root}/v={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}")
 
     writer = (counted.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -72,7 +73,9 @@ def daily_station_counts_stream(spark: SparkSession, results: DataFrame, activit
 def latest_version(spark: SparkSession, out_root: str) -> DataFrame:
     """The newest version folder written by a versioned-output stream."""
     versions = sorted(p for p in _list(spark, out_root) if p.startswith("v="))
-    return spark.read.parquet(f"{out_root}/{versions[-1]}")
+    newest = f"{out_root}/{versions[-1]}"
+    attempts = sorted(a for a in _list(spark, newest) if a.startswith("attempt="))
+    return spark.read.parquet(f"{newest}/{attempts[0]}")
 
 
 def _list(spark: SparkSession, folder: str) -> list[str]:
@@ -104,7 +107,7 @@ def export_watch_stream(logs: DataFrame, file_listing: DataFrame, sink: str, che
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         decided = feeds.detect_new_exports(batch, file_listing)
-        decided.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        decided.write.parquet(f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
         if on_load is not None:
             on_load(decided.where("action = 'load'"))
 
@@ -117,7 +120,7 @@ def export_watch_stream(logs: DataFrame, file_listing: DataFrame, sink: str, che
 
 def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
     """Per feed, the decision on its most recent export log."""
-    d = spark.read.parquet(sink)
+    d = spark.read.parquet(sink).drop("attempt")
     return (d.groupBy("feed").agg(F.max_by(F.struct(*[c for c in d.columns if c != "feed"]),
                                            F.struct("log_modified_at", "batch_id")).alias("r"))
             .select("feed", "r.log_modified_at", "r.marked_at", "r.complete", "r.is_new",

@@ -115,18 +115,23 @@ def test_restart_after_any_step_reaches_same_state(spark, clean_snapshot, wareho
 
 def test_load_snapshot_replaces_and_fails_on_missing(spark):
     staging = tempfile.mkdtemp(prefix="staging-")
-    spark.createDataFrame([("old", 1.5)], "x string, y double").write.parquet(
-        f"{staging}/time_zone")
+    spark.sql("CREATE DATABASE IF NOT EXISTS staging_test")
+    spark.createDataFrame([("old", 1.5)], "x string, y double").write.parquet(f"{staging}/old")
+    spark.sql(f"CREATE TABLE staging_test.stg_time_zone USING parquet LOCATION '{staging}/old'")
     counts = {r.table_name: r.row_count
-              for r in load_snapshot(spark, data_dir("sf0.001"), staging,
+              for r in load_snapshot(spark, data_dir("sf0.001"), staging, "staging_test",
                                      ("time_zone", "ref_code")).collect()}
     assert counts == {"time_zone": 16, "ref_code": 500}
-    assert spark.read.parquet(f"{staging}/time_zone").columns == [
+    assert spark.table("staging_test.stg_time_zone").columns == [
         "tmzone_uid", "tmzone_cd", "tmzone_name", "utc_offset_minutes"]
-    assert not os.path.exists(f"{staging}/characteristic")
+    assert spark.table("staging_test.stg_time_zone").count() == 16
+    assert not spark.catalog.tableExists("staging_test.stg_characteristic")
+    empty = tempfile.mkdtemp(prefix="snapshot-")
     with pytest.raises(Exception):
-        load_snapshot(spark, staging, tempfile.mkdtemp(prefix="staging-"), ("activity",))
+        load_snapshot(spark, empty, staging, "staging_test", ("time_zone", "activity"))
+    assert spark.table("staging_test.stg_time_zone").count() == 16
     shutil.rmtree(staging)
+    shutil.rmtree(empty)
 
 
 def test_validation_examples(spark):

@@ -29,3 +29,16 @@ def log_lines(log_file: DataFrame, keep: tuple[str, ...] = LOG_IDENTITY) -> Data
         (F.col("_pos") + 1).cast("bigint").alias("line_no"),
         F.regexp_replace("_piece", r"\r\z", "").alias("line"),
     )
+
+
+def read_log_files(spark, paths, feed: str, log_kind: str) -> DataFrame:
+    """Log files from storage, each read whole, shaped like the ``log_file`` table.
+
+    ``log_id`` is a stable hash of the path; the modification time comes from the file.
+    """
+    raw = spark.read.text(paths, wholetext=True)
+    return raw.select(
+        F.xxhash64("_metadata.file_path").alias("log_id"), F.lit(feed).alias("feed"),
+        F.lit(log_kind).alias("log_kind"), F.col("_metadata.file_name").alias("log_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("value").alias("body"))

@@ -494,18 +494,18 @@ def colocated_stations(spark: SparkSession, root: str) -> DataFrame:
 def nearest_station(spark: SparkSession, root: str) -> DataFrame:
     """For every valid station the nearest other valid station and its distance."""
     from hydromart.operators import spatial
-    from hydromart.session import checkpoint_root
+    from hydromart.session import checkpoint_root, cut_lineage
     checkpoint_root(spark)
-    st = spatial.valid_stations(Snapshot(spark, root).monitoring_location).checkpoint()
+    st = cut_lineage(spatial.valid_stations(Snapshot(spark, root).monitoring_location))
     return spatial.nearest_stations(st)
 
 
 def station_colocation_groups(spark: SparkSession, root: str) -> DataFrame:
     """Sites: connected groups of stations each within 100 m of another in the group."""
     from hydromart.operators import spatial
-    from hydromart.session import checkpoint_root
+    from hydromart.session import checkpoint_root, cut_lineage
     checkpoint_root(spark)
-    st = spatial.valid_stations(Snapshot(spark, root).monitoring_location).checkpoint()
+    st = cut_lineage(spatial.valid_stations(Snapshot(spark, root).monitoring_location))
     return spatial.connected_groups(st.select("mloc_uid"), spatial.colocated_pairs(st))
 
 

@@ -5,7 +5,9 @@ is matched only against stations in its own and the 26 adjacent cubes, then the
 great-circle distance filters.  Nearest neighbours use a ladder of cube sizes: a
 station is settled at the first size where its best candidate lies within the cube
 side (nothing closer can hide outside the neighbourhood); only unsettled stations move
-on to the next, coarser size.  Site groups are connected components found by label
+on to the next, coarser size.  The first size follows the typical station spacing, so
+dense networks settle at small sizes and sparse ones skip sizes that would settle
+nothing.  Site groups are connected components found by label
 propagation with pointer jumping, run to a fixed point, checkpointing every round.
 """
 
@@ -14,12 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydromart.session import cut_lineage
 from hydromart.functions.geo import EARTH_RADIUS_M, cube, haversine_m, neighbour_cubes
 
 NEAR_M = 100.0
-# Cube sides (metres) tried in turn by the nearest-station search; the last exceeds the
-# Earth's diameter, so every remaining station is settled there.
-SEARCH_SIDES = (100.0, 1_000.0, 10_000.0, 100_000.0, 1_000_000.0, 4 * EARTH_RADIUS_M)
+# The nearest-station search starts near the typical spacing of stations spread over
+# this area (square metres, about the Earth's land area) and grows the cube side tenfold
+# per level; the last level exceeds the Earth's diameter, so every station settles.
+SPREAD_AREA_M2 = 1.5e14
+LADDER_FACTOR = 10.0
+MIN_SIDE_M = 100.0
+
+
+def search_sides(stations: int) -> list[float]:
+    """Cube sides for the nearest-station levels, given the number of stations."""
+    side = max(MIN_SIDE_M, (SPREAD_AREA_M2 / max(stations, 1)) ** 0.5 / 4)
+    sides = []
+    while side < 2 * EARTH_RADIUS_M:
+        sides.append(side)
+        side *= LADDER_FACTOR
+    return sides + [4 * EARTH_RADIUS_M]
 
 
 def valid_stations(monitoring_location: DataFrame) -> DataFrame:
@@ -57,13 +73,21 @@ def colocated_pairs(stations: DataFrame, within_m: float = NEAR_M) -> DataFrame:
                     (F.col("oa") == F.col("ob")).alias("same_org"), "distance_m"))
 
 
-def nearest_stations(stations: DataFrame, sides=SEARCH_SIDES) -> DataFrame:
-    """For each valid station, the nearest other one (ties: smallest uid) and its distance."""
-    pending = stations.select("mloc_uid", "latitude", "longitude").checkpoint()
+def nearest_stations(stations: DataFrame, sides: list[float] | None = None) -> DataFrame:
+    """For each valid station, the nearest other one (ties: smallest uid) and its distance.
+
+    The result is exact for any ladder of sides; the ladder only decides how much work
+    each level does.
+    """
+    pending = stations.select("mloc_uid", "latitude", "longitude")
+    if sides is None:
+        sides = search_sides(pending.count())
     settled = []
     for i, side in enumerate(sides):
         cand = _candidates(pending, stations, side).where(F.col("a") != F.col("b"))
-        best = cand.groupBy("a").agg(F.min(F.struct("distance_m", "b")).alias("best"))
+        # each level's best candidates are computed once and kept; later levels and the
+        # final union read them back instead of recomputing the distance join
+        best = cut_lineage(cand.groupBy("a").agg(F.min(F.struct("distance_m", "b")).alias("best")))
         last = i == len(sides) - 1
         done = best if last else best.where(F.col("best.distance_m") <= side)
         done = done.select(F.col("a").alias("mloc_uid"), F.col("best.b").alias("nearest_uid"),
@@ -71,9 +95,7 @@ def nearest_stations(stations: DataFrame, sides=SEARCH_SIDES) -> DataFrame:
         settled.append(done)
         if last:
             break
-        # Unsettled stations feed the next level; checkpointing them keeps each level's
-        # work from being recomputed by the levels after it.
-        pending = pending.join(done.select("mloc_uid"), "mloc_uid", "left_anti").checkpoint()
+        pending = pending.join(done.select("mloc_uid"), "mloc_uid", "left_anti")
         if pending.isEmpty():
             break
     out = settled[0]
@@ -88,10 +110,10 @@ def connected_groups(vertices: DataFrame, edges: DataFrame, max_rounds: int | No
     Each round gives every vertex the smallest label among itself and its neighbours,
     then jumps to the label's own label; rounds repeat until no label changes.
     """
-    labels = vertices.select("mloc_uid", F.col("mloc_uid").alias("label")).checkpoint()
-    both = (edges.select(F.col("mloc_uid_a").alias("u"), F.col("mloc_uid_b").alias("v"))
-            .unionByName(edges.select(F.col("mloc_uid_b").alias("u"),
-                                      F.col("mloc_uid_a").alias("v")))).checkpoint()
+    labels = cut_lineage(vertices.select("mloc_uid", F.col("mloc_uid").alias("label")))
+    both = cut_lineage(edges.select(F.col("mloc_uid_a").alias("u"), F.col("mloc_uid_b").alias("v"))
+                       .unionByName(edges.select(F.col("mloc_uid_b").alias("u"),
+                                                 F.col("mloc_uid_a").alias("v"))))
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
@@ -99,10 +121,10 @@ def connected_groups(vertices: DataFrame, edges: DataFrame, max_rounds: int | No
                .groupBy(F.col("u").alias("mloc_uid")).agg(F.min("label").alias("_n")))
         step = (labels.join(via, "mloc_uid", "left")
                 .select("mloc_uid", F.least("label", F.coalesce("_n", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("mloc_uid").alias("label"),
-                                        F.col("label").alias("_j")), "label", "left")
-                  .select("mloc_uid", F.least("label", F.coalesce("_j", "label")).alias("label"))
-                  .checkpoint())
+        jumped = cut_lineage(
+            step.join(step.select(F.col("mloc_uid").alias("label"), F.col("label").alias("_j")),
+                      "label", "left")
+            .select("mloc_uid", F.least("label", F.coalesce("_j", "label")).alias("label")))
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "mloc_uid").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

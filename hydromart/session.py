@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "hydromart",
@@ -65,3 +66,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = checkpoint_root(spark)
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and return the checkpointed copy.
+
+    The rows are cached first: a reliable checkpoint writes its files in a second pass
+    over the data, which then reads the cache instead of computing the plan again.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -63,6 +63,37 @@ def test_seasonal_kendall_without_serial_correlation_terms():
     # made-up monthly series, two seasons, steadily rising
     pdf = pd.DataFrame({"mloc_uid": 1, "chr_uid": 2, "year": [2001, 2002, 2003, 2004] * 2,
                         "season": [1] * 4 + [7] * 4, "value": [1.0, 2, 3, 4, 5, 6, 7, 8]})
-    out = trends._seasonal_group(pdf).iloc[0]
-    assert out.s == 12 and math.isclose(out.var_s, 2 * 4 * 3 * 13 / 18)
-    assert out.trend in ("up", "none")
+    out = trends._seasonal_group((1, 2), pdf)
+    assert out["s"] == 12 and math.isclose(out["var_s"], 2 * 4 * 3 * 13 / 18)
+    assert out["trend"] in ("up", "none")
+
+
+def test_seasonal_covariance_matches_loops():
+    rng = np.random.default_rng(3)
+    # made-up monthly values over 9 years with gaps
+    rows = [(y, m, float(rng.normal(m, 1))) for y in range(2001, 2010) for m in (1, 4, 7, 10)
+            if rng.random() > 0.2]
+    pdf = pd.DataFrame(rows, columns=["year", "season", "value"])
+    out = trends._seasonal_group((1, 2), pdf)
+    wide = pdf.pivot_table(index="year", columns="season", values="value")
+    x = wide.to_numpy()
+    n = x.shape[0]
+    cnt = (~np.isnan(x)).sum(axis=0)
+
+    def sg(a, b):
+        return 0.0 if np.isnan(a) or np.isnan(b) else float(np.sign(b - a))
+
+    rank = np.array([[(cnt[g] + 1 + sum(sg(x[j, g], x[i, g]) for j in range(n))) / 2
+                      if not np.isnan(x[i, g]) else (cnt[g] + 1) / 2
+                      for g in range(x.shape[1])] for i in range(n)])
+    cov = 0.0
+    for g in range(x.shape[1]):
+        for h in range(x.shape[1]):
+            if g != h:
+                kgh = sum(sg(x[i, g], x[j, g]) * sg(x[i, h], x[j, h])
+                          for i in range(n) for j in range(i + 1, n))
+                cov += (kgh + 4 * (rank[:, g] * rank[:, h]).sum() - n * (cnt[g] + 1) * (cnt[h] + 1)) / 3
+    s = sum(sg(x[i, g], x[j, g]) for g in range(x.shape[1]) for i in range(n)
+            for j in range(i + 1, n))
+    assert out["s"] == s
+    assert math.isclose(out["var_s_corrected"] - out["var_s"], cov, abs_tol=1e-9)

@@ -9,7 +9,9 @@ completed run finds no new export and publishes nothing.
 
 from __future__ import annotations
 
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -27,6 +29,17 @@ STEPS = ("detect", "load", "analyze_staging", "transform", "summarise", "check_i
          "analyze_warehouse", "validate", "publish", "record_load", "mark_processed")
 
 
+# Independent writes of one step (ten staging tables, seven warehouse tables) are
+# submitted as concurrent Spark jobs, so small tables do not wait for each other.
+MAX_CONCURRENT_WRITES = 8
+
+
+def run_concurrently(tasks: list) -> list:
+    """Run callables that each submit Spark jobs from their own thread; keep their order."""
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_WRITES, max(len(tasks), 1))) as pool:
+        return list(pool.map(lambda f: f(), tasks))
+
+
 class RefreshStopped(RuntimeError):
     """Raised when a run is stopped on purpose after a step (used to test restarts)."""
 
@@ -59,13 +72,12 @@ def load_snapshot(spark: SparkSession, snapshot_root: str, staging_root: str, da
     not listed are not read.  Returns ``(table_name, row_count)`` of the staged copies.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    written = {}
     for name in tables:
         if name not in SNAPSHOT_SCHEMAS:
             raise ValueError(f"no declared schema for table {name}")
-        path = f"{staging_root}/{name}/{uuid.uuid4().hex[:12]}"
-        read_table(spark, snapshot_root, name).write.parquet(path)
-        written[name] = path
+    written = {name: f"{staging_root}/{name}/{uuid.uuid4().hex[:12]}" for name in tables}
+    frames = {name: read_table(spark, snapshot_root, name) for name in tables}
+    run_concurrently([lambda n=n: frames[n].write.parquet(written[n]) for n in tables])
     counts = []
     for name, path in written.items():
         full = staging_table(database, name)
@@ -142,8 +154,12 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     run_id = datetime.now(timezone.utc).replace(tzinfo=None).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     log = config.log
 
+    clock = [time.perf_counter()]
+
     def done(step: str, status: str = "ok") -> None:
-        log.append((step, status))
+        now = time.perf_counter()
+        log.append((step, f"{status} ({now - clock[0]:.1f} s)"))
+        clock[0] = now
         if config.stop_after == step:
             raise RefreshStopped(step)
 
@@ -176,11 +192,13 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     done("analyze_staging")
 
     built = build_warehouse_tables(src, config.source_id)
-    staged = {}
-    for table in WAREHOUSE_TABLES:
-        staged[table] = warehouse.stage(built[table], table, run_id)
-        if table == "detection_limit":
-            done("transform")
+    entity_tables = [t for t in WAREHOUSE_TABLES if t not in ("summary", "code")]
+    staged = dict(zip(entity_tables, run_concurrently(
+        [lambda t=t: warehouse.stage(built[t], t, run_id) for t in entity_tables])))
+    done("transform")
+    staged.update(zip(("summary", "code"), run_concurrently(
+        [lambda t=t: warehouse.stage(built[t], t, run_id) for t in ("summary", "code")])))
+    staged = {t: staged[t] for t in WAREHOUSE_TABLES}
     done("summarise")
     staged_dfs = {t: spark.read.parquet(p) for t, p in staged.items()}
 

@@ -556,7 +556,8 @@ def rejection_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def missing_unit_model(spark: SparkSession, root: str) -> DataFrame:
     """Proposed units for numeric results without one (and for held-out results)."""
     from hydromart.operators.models import unit_proposals
-    return unit_proposals(Snapshot(spark, root).current_result)
+    s = Snapshot(spark, root)
+    return unit_proposals(s.current_result, s.ref_code)
 
 
 def org_name_duplicates(spark: SparkSession, root: str) -> DataFrame:

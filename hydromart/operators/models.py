@@ -2,7 +2,7 @@
 
 Both train on Spark and score on Spark; nothing is collected to the driver.
 
-* Rejection risk: a logistic regression (Spark ML) on evidence that reviewers act on -
+* Rejection risk: a logistic regression (Spark ML) on evidence that data stewards act on -
   words of the lab comment's first sentence (hashed; later sentences are free text that
   only adds noise), the kind and shape of the measure text (digits folded, so '2.50 mg/l'
   and 'see comment' stand apart from plain numbers), the detection condition, the
@@ -95,12 +95,16 @@ def rejection_risk(results: DataFrame, ref_code: DataFrame) -> DataFrame:
                       vector_to_array("probability")[1].alias("score"))
 
 
-def unit_proposals(results: DataFrame, min_support: int = 1) -> DataFrame:
+def unit_proposals(results: DataFrame, ref_code: DataFrame, min_support: int = 1) -> DataFrame:
     """``res_uid, known_uid, predicted_uid`` for held-out numeric results and those without unit."""
     rows = with_value(results).where(F.col("value").isNotNull()).select(
         "res_uid", "chr_uid", "msunt_uid")
     heldout = F.col("res_uid") % HOLDOUT_MOD == 0
-    train = rows.where(F.col("msunt_uid").isNotNull() & ~heldout)
+    known_units = snapshot_codes(ref_code, "measurement_unit", "msunt_uid", "_unit").select(
+        "msunt_uid")
+    # only units the lookup knows are learned, so every proposal is a valid code
+    train = rows.where(F.col("msunt_uid").isNotNull() & ~heldout).join(
+        known_units, "msunt_uid", "left_semi")
 
     def mode(keys: list[str], name: str) -> DataFrame:
         counts = train.groupBy(*keys, "msunt_uid").agg(F.count("*").alias("_c"))

@@ -5,9 +5,13 @@ row with the same key and a later last-change time, and exact repeats occur.  Th
 current version of a key is the row with the greatest last-change time; rows equal in
 key and time are identical, so no tie is left.
 
-The reduction is one aggregation on the key.  Spark combines partial maxima before the
-shuffle, and the output stays hash-partitioned on the key, so a following join on the
-same key reuses that partitioning instead of shuffling again.
+The reduction is one aggregation on the key with one ``max_by(column, changed_at)`` per
+column.  Spark combines partial results before the shuffle; the output stays
+hash-partitioned on the key, so a following join on the same key reuses that
+partitioning; and a column no caller uses is pruned from the aggregation and from the
+Parquet scan (one struct of all columns would force every column to be read).  When the
+greatest change time is unique, every ``max_by`` takes the same row; when it is not,
+the tied rows are identical copies, so the columns still come from one row.
 """
 
 from __future__ import annotations
@@ -23,14 +27,11 @@ def latest_versions(df: DataFrame, key: str, changed_at: str,
     With ``count_versions``, also the number of distinct ``changed_at`` values of the key.
     """
     rest = [c for c in df.columns if c != key]
-    aggs = [F.max_by(F.struct(*rest), F.col(changed_at)).alias("_row")]
+    aggs = [(F.max(changed_at) if c == changed_at else F.max_by(c, changed_at)).alias(c)
+            for c in rest]
     if count_versions:
         aggs.append(F.size(F.collect_set(changed_at)).alias(count_versions))
-    out = df.groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_row.{c}").alias(c) for c in rest]
-    if count_versions:
-        cols.append(F.col(count_versions))
-    return out.select(*cols)
+    return df.groupBy(key).agg(*aggs)
 
 
 def current_activities(activity: DataFrame) -> DataFrame:

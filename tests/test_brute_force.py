@@ -80,3 +80,24 @@ def test_sigma_clip_matches_loop(spark):
         assert math.isclose(row["sd"], kept.std(), rel_tol=1e-6, abs_tol=1e-9)
         clipped_somewhere |= rounds > 0
     assert clipped_somewhere
+
+
+def test_exact_median_both_paths_match_numpy(spark):
+    from hydromart.operators.stats import median_from_counts, value_counts
+    rng = np.random.default_rng(1)
+    rows = []
+    for g in range(30):
+        # made-up groups of rounded values with many ties; some keys NULL
+        vals = np.round(rng.normal(0, 1, int(rng.integers(1, 400))), int(rng.integers(0, 3)))
+        rows += [(g if g % 7 else None, float(v)) for v in vals]
+    df = spark.createDataFrame(rows, "g long, v double")
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    expected = {(None if pd.isna(g) else int(g)): float(np.median(x.v))
+                for g, x in pdf.groupby("g", dropna=False)}
+    for split_above in (0, 10**9):
+        counts = value_counts(df, ["g"], "v")
+        got = {r.g: r.m for r in median_from_counts(counts, ["g"], "v", "m",
+                                                     split_above=split_above,
+                                                     buckets=8).collect()}
+        assert got.keys() == expected.keys()
+        assert all(math.isclose(got[g], e) for g, e in expected.items())

@@ -461,19 +461,36 @@ def sampling_gaps(activities: DataFrame, min_gap_days: int = 365) -> DataFrame:
 
 
 def station_visits(activities: DataFrame, gap_hours: int = 2) -> DataFrame:
-    """Field visits: runs of a station's activities whose starts are at most ``gap_hours`` apart."""
-    acts = activities.where(F.col("mloc_uid").isNotNull()).select("mloc_uid", "act_uid",
-                                                                   "act_start_time")
-    w = Window.partitionBy("mloc_uid").orderBy("act_start_time", "act_uid")
-    prev = F.lag("act_start_time").over(w)
-    starts = acts.withColumn(
-        "_new", F.when(prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, "act_start_time")
-                                        > gap_hours * MICROS_PER_HOUR), 1).otherwise(0))
-    visits = starts.withColumn("_visit", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return visits.groupBy("mloc_uid", "_visit").agg(
-        F.min("act_start_time").alias("visit_start"), F.max("act_start_time").alias("visit_end"),
-        F.count("*").alias("activities"), F.min("act_uid").alias("first_act_uid")).drop("_visit")
+    """Field visits: runs of a station's activities whose starts are at most ``gap_hours`` apart.
+
+    Starts are cut into buckets one gap wide.  Two starts in one bucket are less than a
+    gap apart, so a visit can only begin at the first start of a bucket, and does so
+    exactly when the previous bucket is empty or its last start lies more than a gap
+    earlier.  Each (station, bucket) is first summarised with partial aggregation, so a
+    station holding a huge share of activities costs one row per bucket; visits are then
+    numbered by a running maximum over the station's buckets.
+    """
+    gap = gap_hours * MICROS_PER_HOUR
+    acts = activities.where(F.col("mloc_uid").isNotNull()).select(
+        "mloc_uid", "act_uid", "act_start_time",
+        F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                 "act_start_time") / F.lit(gap)).cast("bigint").alias("_bucket"))
+    buckets = acts.groupBy("mloc_uid", "_bucket").agg(
+        F.min("act_start_time").alias("_first"), F.max("act_start_time").alias("_last"),
+        F.count("*").alias("_n"), F.min("act_uid").alias("_uid"))
+    previous = buckets.select("mloc_uid", (F.col("_bucket") + 1).alias("_bucket"),
+                              F.col("_last").alias("_prev_last"))
+    flagged = buckets.join(previous, ["mloc_uid", "_bucket"], "left").withColumn(
+        "_starts", F.col("_prev_last").isNull() | (
+            F.timestamp_diff("MICROSECOND", "_prev_last", "_first") > gap))
+    running = Window.partitionBy("mloc_uid").orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = flagged.withColumn(
+        "_visit", F.max(F.when(F.col("_starts"), F.col("_bucket"))).over(running))
+    return numbered.groupBy("mloc_uid", "_visit").agg(
+        F.min("_first").alias("visit_start"), F.max("_last").alias("visit_end"),
+        F.sum("_n").cast("bigint").alias("activities"),
+        F.min("_uid").alias("first_act_uid")).drop("_visit")
 
 
 def trend_points(results: DataFrame, activities: DataFrame) -> DataFrame:

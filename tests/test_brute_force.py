@@ -101,3 +101,24 @@ def test_exact_median_both_paths_match_numpy(spark):
                                                      buckets=8).collect()}
         assert got.keys() == expected.keys()
         assert all(math.isclose(got[g], e) for g, e in expected.items())
+
+
+def test_station_visits_edges(spark):
+    from datetime import datetime, timedelta
+
+    from hydromart.operators.reports import station_visits
+    t0 = datetime(2020, 3, 8, 1, 30)
+    # made-up activities: exactly two hours apart stays one visit; a tie on start time;
+    # a gap just over two hours; a chain crossing several two-hour buckets
+    rows = [(1, 10, t0), (1, 11, t0 + timedelta(hours=2)), (1, 9, t0 + timedelta(hours=2)),
+            (1, 12, t0 + timedelta(hours=4, seconds=1)),
+            (1, 13, t0 + timedelta(hours=5, minutes=50)), (1, 14, t0 + timedelta(hours=7, minutes=40)),
+            (2, 20, t0), (None, 30, t0)]
+    df = spark.createDataFrame(rows, "mloc_uid long, act_uid long, act_start_time timestamp_ntz")
+    got = sorted((r.mloc_uid, r.visit_start, r.visit_end, r.activities, r.first_act_uid)
+                 for r in station_visits(df).collect())
+    assert got == [
+        (1, t0, t0 + timedelta(hours=2), 3, 9),
+        (1, t0 + timedelta(hours=4, seconds=1), t0 + timedelta(hours=7, minutes=40), 3, 12),
+        (2, t0, t0, 1, 20),
+    ]

@@ -76,12 +76,42 @@ def colocated_pairs(stations: DataFrame, within_m: float = NEAR_M) -> DataFrame:
 def nearest_stations(stations: DataFrame, sides: list[float] | None = None) -> DataFrame:
     """For each valid station, the nearest other one (ties: smallest uid) and its distance.
 
+    Stations sharing exact coordinates are answered without any search: the nearest is
+    the smallest other uid at the same point, at distance 0.  Every other station is
+    searched for among one representative per point (its smallest uid, which is also
+    the tie-break winner there), so a point holding very many stations costs one row.
+    """
+    point = ["latitude", "longitude"]
+    # the two smallest uids per point decide every shared point's answer; both come
+    # from partial aggregations, so a point holding many stations is never collected
+    firsts = stations.groupBy(*point).agg(F.min("mloc_uid").alias("_first"),
+                                          F.count("*").alias("_n"))
+    crowded = firsts.where(F.col("_n") >= 2)
+    seconds = (stations.join(crowded, point).where(F.col("mloc_uid") != F.col("_first"))
+               .groupBy(*point).agg(F.min("mloc_uid").alias("_second")))
+    firsts = firsts.join(seconds, point, "left")
+    shared = (stations.join(firsts.where(F.col("_n") >= 2), point)
+              .select("mloc_uid",
+                      F.when(F.col("mloc_uid") == F.col("_first"), F.col("_second"))
+                      .otherwise(F.col("_first")).alias("nearest_uid"),
+                      F.lit(0.0).alias("distance_m")))
+    reps = firsts.select(F.col("_first").alias("mloc_uid"), "latitude", "longitude").where(
+        F.col("_first").isNotNull())
+    lone = firsts.where(F.col("_n") == 1).select(
+        F.col("_first").alias("mloc_uid"), "latitude", "longitude")
+    return shared.unionByName(_nearest_by_ladder(lone, reps, sides))
+
+
+def _nearest_by_ladder(queries: DataFrame, stations: DataFrame,
+                       sides: list[float] | None = None) -> DataFrame:
+    """Nearest station (other than itself) among ``stations`` for each of ``queries``.
+
     The result is exact for any ladder of sides; the ladder only decides how much work
     each level does.
     """
-    pending = stations.select("mloc_uid", "latitude", "longitude")
+    pending = queries.select("mloc_uid", "latitude", "longitude")
     if sides is None:
-        sides = search_sides(pending.count())
+        sides = search_sides(stations.count())
     settled = []
     for i, side in enumerate(sides):
         cand = _candidates(pending, stations, side).where(F.col("a") != F.col("b"))

@@ -122,3 +122,14 @@ def test_station_visits_edges(spark):
         (1, t0 + timedelta(hours=4, seconds=1), t0 + timedelta(hours=7, minutes=40), 3, 12),
         (2, t0, t0, 1, 20),
     ]
+
+
+def test_nearest_station_with_shared_points(spark):
+    from hydromart.operators.spatial import nearest_stations
+    # made-up stations: three at one point, two at another, one alone
+    rows = [(5, 1, 40.0, -105.0), (3, 1, 40.0, -105.0), (9, 1, 40.0, -105.0),
+            (7, 1, 40.001, -105.0), (4, 1, 40.001, -105.0), (8, 1, 41.0, -105.0)]
+    df = spark.createDataFrame(rows, "mloc_uid long, org_uid long, latitude double, longitude double")
+    got = {r.mloc_uid: (r.nearest_uid, round(r.distance_m, 3)) for r in nearest_stations(df).collect()}
+    near = round(got[8][1], 3)
+    assert got == {3: (5, 0.0), 5: (3, 0.0), 9: (3, 0.0), 4: (7, 0.0), 7: (4, 0.0), 8: (4, near)}

@@ -215,12 +215,6 @@ def result_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return status_transitions(s.sample_result, s.ref_code)
 
 
-def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Results as of 2024-01-01 against current results: added, changed or unchanged."""
-    from hydromart.operators import reports
-    return reports.snapshot_changes(Snapshot(spark, root).sample_result)
-
-
 def station_coordinate_check(spark: SparkSession, root: str) -> DataFrame:
     """Stations with missing, zero, out-of-range, swapped or sign-flipped coordinates."""
     from hydromart.operators.reports import coordinate_flags

@@ -18,6 +18,7 @@ from hydromart.model import PLACEHOLDER_DATE
 from hydromart.operators.lookups import (characteristics, snapshot_codes, snapshot_uids_named,
                                          stations, zones)
 from hydromart.operators.stats import exact_median, median_and_mad
+from hydromart.operators.versions import latest_versions
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -85,26 +86,26 @@ def status_transitions(sample_result: DataFrame, ref_code: DataFrame) -> DataFra
         F.sum("_c").cast("bigint").alias("measure_changed"))
 
 
-def snapshot_changes(sample_result: DataFrame, cut: str = "2024-01-01 00:00:00") -> DataFrame:
-    """Results as of ``cut`` against current results: added, changed or unchanged.
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Results of a new snapshot against an earlier one: added, changed or unchanged.
 
-    Both snapshots come from one aggregation on ``res_uid``.
+    Both inputs are landed result rows (versions and repeats allowed); each is reduced
+    to its current versions on the compared columns only, then one left join on
+    ``res_uid`` (both sides hash-partitioned on it by the reduction) classifies them.
     """
-    cut_ts = F.lit(cut).cast("timestamp_ntz")
-    row = F.struct("res_last_change", "res_measure", "ressta_uid")
-    both = sample_result.groupBy("res_uid").agg(
-        F.max_by(row, F.col("res_last_change")).alias("new"),
-        F.max_by(row, F.when(F.col("res_last_change") < cut_ts, F.col("res_last_change")))
-        .alias("old"))
-    added = F.col("old").isNull()
+    cols = ["res_last_change", "res_measure", "ressta_uid"]
+    o = latest_versions(old.select("res_uid", *cols), "res_uid", "res_last_change")
+    n = latest_versions(new.select("res_uid", *cols), "res_uid", "res_last_change")
+    both = n.alias("n").join(o.alias("o"), "res_uid", "left")
+    added = F.col("o.res_last_change").isNull()
     change = (F.when(added, "added")
-              .when(F.col("old.res_last_change") != F.col("new.res_last_change"), "changed")
+              .when(F.col("o.res_last_change") != F.col("n.res_last_change"), "changed")
               .otherwise("unchanged"))
     return both.select(
         "res_uid", change.alias("change"),
-        F.when(~added, ~F.col("old.res_measure").eqNullSafe(F.col("new.res_measure")))
+        F.when(~added, ~F.col("o.res_measure").eqNullSafe(F.col("n.res_measure")))
         .alias("measure_changed"),
-        F.when(~added, ~F.col("old.ressta_uid").eqNullSafe(F.col("new.ressta_uid")))
+        F.when(~added, ~F.col("o.ressta_uid").eqNullSafe(F.col("n.ressta_uid")))
         .alias("status_changed"))
 
 

@@ -133,3 +133,20 @@ def test_nearest_station_with_shared_points(spark):
     got = {r.mloc_uid: (r.nearest_uid, round(r.distance_m, 3)) for r in nearest_stations(df).collect()}
     near = round(got[8][1], 3)
     assert got == {3: (5, 0.0), 5: (3, 0.0), 9: (3, 0.0), 4: (7, 0.0), 7: (4, 0.0), 8: (4, near)}
+
+
+def test_snapshot_diff(spark):
+    from datetime import datetime
+
+    from hydromart.operators.reports import snapshot_diff
+    t1, t2, t3 = datetime(2020, 1, 1), datetime(2021, 1, 1), datetime(2022, 1, 1)
+    schema = "res_uid long, res_last_change timestamp_ntz, res_measure string, ressta_uid long"
+    # made-up versions: 1 unchanged, 2 corrected (status only), 3 new, 4 measure to NULL
+    old = spark.createDataFrame([(1, t1, "1.0", 1), (2, t1, "2.0", 3), (2, t1, "2.0", 3),
+                                 (4, t1, "4.0", 1)], schema)
+    new = old.unionByName(spark.createDataFrame(
+        [(2, t2, "2.0", 4), (3, t3, "3.0", 1), (4, t2, None, 1)], schema))
+    got = {r.res_uid: (r.change, r.measure_changed, r.status_changed)
+           for r in snapshot_diff(old, new).collect()}
+    assert got == {1: ("unchanged", False, False), 2: ("changed", False, True),
+                   3: ("added", None, None), 4: ("changed", True, False)}

@@ -189,6 +189,10 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     src = staged_snapshot(spark, warehouse.database, config.tables)
     stats = quality.table_statistics(src, {n: quality.uid_columns(df) for n, df in src.items()})
     stats.write.parquet(f"{staging}/statistics/snapshot")
+    # the catalog keeps row counts and sizes with each staging table for the optimizer
+    run_concurrently([lambda t=t: spark.sql(
+        f"ANALYZE TABLE {staging_table(warehouse.database, t)} COMPUTE STATISTICS")
+        for t in config.tables])
     done("analyze_staging")
 
     built = build_warehouse_tables(src, config.source_id)

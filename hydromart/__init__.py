@@ -16,3 +16,20 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value when Spark sends them to Python workers.
+
+    Grouped-map and pandas UDF steps run functions of this package on the workers.
+    Shipped by value, they need no copy of the package on each worker's import path,
+    so a job runs the same from any working folder and on any cluster.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

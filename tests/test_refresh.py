@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from hydromart.model import FOREIGN_KEYS, SNAPSHOT_TABLES, WAREHOUSE_TABLES
-from hydromart.operators.versions import current_activities, current_results
 from hydromart.plans.refresh import RefreshConfig, RefreshStopped, load_snapshot, run_refresh
 from hydromart.plans.warehouse import Warehouse
 from hydromart.sources.snapshot import read_table
@@ -24,8 +23,8 @@ def clean_snapshot(spark):
     out = tempfile.mkdtemp(prefix="clean-snapshot-")
     t = {n: read_table(spark, src, n) for n in SNAPSHOT_TABLES}
     locs = t["monitoring_location"].select("mloc_uid").distinct()
-    acts = t["activity"].where(F.col("mloc_uid").isNull() | F.col("mloc_uid").isin(
-        [r[0] for r in locs.collect()]))
+    acts = t["activity"].where(F.col("mloc_uid").isNull()).unionByName(
+        t["activity"].join(locs, "mloc_uid", "left_semi").select(*t["activity"].columns))
     act_ids = acts.select("act_uid").distinct()
     res = t["sample_result"].join(act_ids, "act_uid", "left_semi")
     res_ids = res.select("res_uid").distinct()
@@ -155,4 +154,3 @@ def test_validation_examples(spark):
 def test_foreign_keys_cover_declared_constraints():
     assert [k.name for k in FOREIGN_KEYS] == ["activity_station", "metric_activity",
                                               "result_activity", "limit_result", "prep_result"]
-    assert current_activities and current_results

@@ -52,6 +52,9 @@ def daily_station_counts_stream(spark: SparkSession, results: DataFrame, activit
 
     ``activities`` are the static current activities.  Each trigger writes the whole
     count table as a new version under ``out_root``; ``latest_version`` reads it.
+    Late rows of any age must count, so there is no watermark: the de-duplication state
+    holds every result key seen.  For large streams configure the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``), which keeps that state on disk.
     """
     acts = (activities.where(F.col("mloc_uid").isNotNull())
             .select("act_uid", "mloc_uid", F.to_date("act_start_time").alias("sample_date")))

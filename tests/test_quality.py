@@ -31,3 +31,22 @@ def test_table_statistics_count_nulls_distinct_and_range(spark):
     assert (a.row_count, a.null_count, a.distinct_count, a.min_value, a.max_value) == (
         4, 1, 2, "1", "3")
     assert (b.null_count, b.distinct_count, b.min_value, b.max_value) == (1, 2, "5", "9")
+
+
+def test_code_descriptions_prefer_partner_then_snapshot_then_fallback(spark):
+    from hydromart.operators.summaries import describe_codes
+    # made-up code rows
+    ref = spark.createDataFrame(
+        [("state", None, "06", " Selyar ", "partner"), ("state", None, "06", "Barzen", "partner"),
+         ("activity_media", 1, "Water", "Water: surface", "snapshot"),
+         ("state", None, "07", None, "partner")],
+        "code_table string, code_uid long, code_value string, description string, origin string")
+    codes = spark.createDataFrame(
+        [("state", "06", None), ("activity_media", "Water", None), ("state", "07", None),
+         ("organization", "ORG1", "Lake Group"), ("country", "US", None)],
+        "code_type string, code_value string, _name string")
+    got = {(r.code_type, r.code_value): (r.description, r.partner_described)
+           for r in describe_codes(codes, ref).collect()}
+    assert got == {("state", "06"): ("Barzen", True), ("activity_media", "Water"): ("Water: surface", False),
+                   ("state", "07"): ("07", True), ("organization", "ORG1"): ("Lake Group", False),
+                   ("country", "US"): ("US", False)}

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydromart.operators.graph import connected_components
 from hydromart.session import cut_lineage
 from hydromart.functions.geo import EARTH_RADIUS_M, cube, haversine_m, neighbour_cubes
 
@@ -134,32 +135,10 @@ def _nearest_by_ladder(queries: DataFrame, stations: DataFrame,
     return out
 
 
-def connected_groups(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """``(mloc_uid, group_id, group_size)``; group_id is the smallest uid of the component.
-
-    Each round gives every vertex the smallest label among itself and its neighbours,
-    then jumps to the label's own label; rounds repeat until no label changes.
-    """
-    labels = cut_lineage(vertices.select("mloc_uid", F.col("mloc_uid").alias("label")))
-    both = cut_lineage(edges.select(F.col("mloc_uid_a").alias("u"), F.col("mloc_uid_b").alias("v"))
-                       .unionByName(edges.select(F.col("mloc_uid_b").alias("u"),
-                                                 F.col("mloc_uid_a").alias("v"))))
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        via = (both.join(labels.withColumnRenamed("mloc_uid", "v"), "v")
-               .groupBy(F.col("u").alias("mloc_uid")).agg(F.min("label").alias("_n")))
-        step = (labels.join(via, "mloc_uid", "left")
-                .select("mloc_uid", F.least("label", F.coalesce("_n", "label")).alias("label")))
-        jumped = cut_lineage(
-            step.join(step.select(F.col("mloc_uid").alias("label"), F.col("label").alias("_j")),
-                      "label", "left")
-            .select("mloc_uid", F.least("label", F.coalesce("_j", "label")).alias("label")))
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "mloc_uid").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select("mloc_uid", F.col("label").alias("group_id"),
-                                              F.col("group_size").cast("bigint"))
+def connected_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(mloc_uid, group_id, group_size)``; group_id is the smallest uid of the component."""
+    found = connected_components(edges.select(F.col("mloc_uid_a").alias("u"), F.col("mloc_uid_b").alias("v")))
+    labels = (vertices.select("mloc_uid").join(found.withColumnRenamed("node", "mloc_uid"), "mloc_uid", "left")
+              .select("mloc_uid", F.coalesce("component", "mloc_uid").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select("mloc_uid", "group_id", "group_size")

@@ -83,7 +83,7 @@ def draw_counts(slots: np.ndarray, per_shard: int, seed: int) -> np.ndarray:
             got = np.minimum(rng.multinomial(want, left / left.sum()), left)
             row, left, want = row + got, left - got, want - int(got.sum())
         out.append(row)
-    return np.array(out, np.int64).reshape(-1, len(slots))
+    return np.array(out, np.int64).reshape(len(out), len(slots))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,

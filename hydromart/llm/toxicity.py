@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import saved
+from hydromart.llm.common import free_name, saved
 
 #: Characters in a gram and in a passage.
 ORDER, PASSAGE = 4, 12
@@ -130,8 +130,8 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return out
 
 
-def peaks(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Add ``peak``: the highest mean log ratio over the text's passages."""
+def add_peak(docs: DataFrame, ratios: np.ndarray, name: str) -> DataFrame:
+    """Add column ``name``: the highest mean log ratio over the text's passages."""
     table = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("double")
@@ -150,7 +150,7 @@ def peaks(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
             np.maximum.at(out, owner[starts], np.maximum.reduceat(np.where(whole, mean, -np.inf), starts))
         return pd.Series(out)
 
-    return docs.withColumn("peak", peak("text"))
+    return docs.withColumn(name, peak("text"))
 
 
 def fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -172,8 +172,8 @@ def held_out(doc_id: str | Column) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` of every document.
+def add_score(docs: DataFrame, labels: DataFrame, name: str, labelled: int = LABELLED) -> DataFrame:
+    """``docs`` with the toxicity score of each text in the new column ``name``.
 
     ``labels`` has ``doc_id, toxic``; rows that :func:`held_out` names are never learned
     from.  Of the others, at most ``labelled`` are used: three quarters for the class
@@ -189,14 +189,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED)
     texts = docs.select("doc_id", "text")
     fit = texts.join(F.broadcast(known.where("fit")), "doc_id", "left")
     ratios = log_ratios(gram_counts(fit))
-    rest = peaks(texts.join(F.broadcast(known.where("not fit")), "doc_id"), ratios).select("peak", "label").toPandas()
+    rest = add_peak(texts.join(F.broadcast(known.where("not fit")), "doc_id"), ratios, "peak")
+    rest = rest.select("peak", "label").toPandas()
     slope, start = fit_line(rest["peak"].to_numpy(), rest["label"].to_numpy())
-    score = 1 / (1 + F.exp(-(F.col("peak") * float(slope) + float(start))))
-    return (peaks(texts, ratios).select("doc_id", held_out("doc_id").alias("held_out"), score.alias("score"))
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+    return add_peak(docs, ratios, name).withColumn(
+        name, 1 / (1 + F.exp(-(F.col(name) * float(slope) + float(start)))))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` of every document."""
+    return (add_score(docs.select("doc_id", "text"), labels, "score")
+            .select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those whose text is predicted to be toxic."""
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    score = free_name(docs, "score")
+    return add_score(docs, labels, score).where(F.col(score) < 0.5).select(docs.columns)

@@ -8,6 +8,7 @@ one, two or three others, are used up in bulk; what is left is packed best fit.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -16,10 +17,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import running_offsets
+from hydromart.llm.common import running_offsets, saved
 
 #: Distinct words whose ids a worker keeps; beyond it the memory is emptied and refilled.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+#: Latin letters whose lower case and normal form depend on the letter alone.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+
+
+class WordIds:
+    """Ids of words, as little-endian 32-bit numbers, from a word-end BPE vocabulary.
+
+    The ids are those of the tokenizer file.  Plain words, most of any text, are merged by
+    a faster library that takes the same vocabulary as ranks, with the end of a word as a
+    zero byte; all others go through the file's own tokenizer.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # byte-level vocabularies write each byte as a printable character
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks, self.ends = {}, np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if not token.startswith("<|"):
+                core = token.removesuffix("</w>")
+                self.ends[i] = core != token
+                ranks[bytes(map(byte_of.__getitem__, core)) + b"\0" * (core != token)] = i
+        self.fast = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={})
+        self.known = {"": b""}
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        new = words.difference(self.known)
+        # a plain word, alone or before a comma or full stop, and the rest
+        alone = [w for w in new if w.isalpha() and (w.isascii() or PLAIN.fullmatch(w))]
+        before = [w for w in new if w[-1] in ",." and w[:-1].isalpha() and (w.isascii() or PLAIN.fullmatch(w[:-1]))]
+        rest = list(new.difference(alone, before) | {".", ","})
+        for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[w] = np.array(e.ids, "<u4").tobytes()
+        alone_lower, before_lower = [w.lower() for w in alone], [w[:-1].lower() for w in before]
+        plain = list({*alone_lower, *before_lower})
+        if plain:
+            ids = np.array(self.fast.encode_ordinary("\0".join(plain) + "\0"), "<u4")
+            cuts, data = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
+            found = dict(zip(plain, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
+            self.known.update(zip(alone, map(found.__getitem__, alone_lower)))
+            self.known.update((w, found[x] + self.known[w[-1]]) for w, x in zip(before, before_lower))
+
+    def texts(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text; words end at spaces and line feeds."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self.learn(set().union(*split))
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
@@ -29,27 +86,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     Returns ``doc_id, piece, start, length, ids_crc32``; the checksum covers the piece's
     ids as little-endian 32-bit numbers.  A null or empty text is the end id alone.  Words
     between spaces or line feeds are tokenized apart, which gives the ids of the whole
-    text for tokenizers that never join characters across white space.
+    text for tokenizers that never join characters across white space.  The file holds a
+    byte-level BPE vocabulary with word ends.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_file(tokenizer_file), {"": b""}
-        end = int(end_id).to_bytes(4, "little")
+        words, end = WordIds(tokenizer_file), int(end_id).to_bytes(4, "little")
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                part = b.slice(at, 500)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
-                if len(known) > CACHED_WORDS:
-                    known = {"": b""}
-                new = list({w for words in texts for w in words}.difference(known))
-                for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[w] = np.array(e.ids, "<u4").tobytes()
+            for at in range(0, b.num_rows, 2000):
+                part = b.slice(at, 2000)
                 rows = []
-                for doc_id, words in zip(part.column(0).to_pylist(), texts):
-                    ids = b"".join(map(known.__getitem__, words)) + end
+                for doc_id, ids in zip(part.column(0).to_pylist(), words.texts(part.column(1).to_pylist())):
+                    ids += end
                     for i, start in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[start:start + 4 * capacity]
                         rows.append((doc_id, i, start // 4, len(piece) // 4, zlib.crc32(piece)))
@@ -59,8 +107,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                         names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    # written once: dealing rows by range reads its input twice
+    return saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"), "token-pieces")
 
 
 def exact_fill(gap: int, left: np.ndarray) -> list[int] | None:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import SPACE, running_offsets
+from hydromart.llm.common import SPACE, running_offsets, saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -96,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     are few; one row for each reaches the driver.  Reruns draw the same.
     """
     spark = docs.sparkSession
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    sized = saved(docs.select("doc_id", "source", word_count("text").alias("size")), "word-counts")
     found = sorted(((r[0], r[1]) for r in sized.groupBy("source").agg(F.sum("size")).collect()),
                    key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [r[1] for r in found]
@@ -135,7 +135,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         F.floor(F.col("offset") / block), F.floor((F.col("offset") + F.col("size") - 1) / block))).alias("block"))
     begin = F.greatest(F.col("block") * block, F.col("offset"))
     end = F.least(F.col("block") * block + F.col("limit"), F.col("offset") + F.col("size"))
-    spans = (drawn.join(pieces, ["source_no", "block"])
+    # slots grow with the texts, which Spark can't tell from their generator: no broadcast
+    spans = (drawn.hint("merge").join(pieces, ["source_no", "block"])
              .select("shard", "slot", "source_no", "offset", "size", "doc_id",
                      (begin - F.col("offset")).alias("start"), (end - begin).alias("words"))
              .where("words > 0"))

@@ -44,5 +44,5 @@ def censor_qualifier(c: Column | str) -> Column:
 
 
 def state_code(c: Column | str) -> Column:
-    """A state FIPS code left-padded with '0' to two characters; NULL stays NULL."""
-    return F.lpad(_col(c), 2, "0")
+    """A state FIPS code, with '0' before it if shorter than two characters; NULL stays NULL."""
+    return F.when(F.length(_col(c)) < 2, F.lpad(_col(c), 2, "0")).otherwise(_col(c))

@@ -53,7 +53,7 @@ def rejection_features(results: DataFrame, ref_code: DataFrame) -> DataFrame:
                     .alias("shape"),
                     F.col("org_uid").cast("string").alias("org"),
                     F.coalesce("res_detect_cond", F.lit("none")).alias("detect_cond"),
-                    F.coalesce(F.regexp_extract("res_lab_comment", r"^[^.]*", 0), F.lit(""))
+                    F.coalesce("res_lab_comment", F.lit(""))
                     .alias("comment"),
                     label.cast("int").alias("label")))
     heldout = F.col("label").isNotNull() & (F.col("res_uid") % HOLDOUT_MOD == 0)
@@ -63,7 +63,7 @@ def rejection_features(results: DataFrame, ref_code: DataFrame) -> DataFrame:
     spread = median_and_mad(train.where(F.col("value").isNotNull()), keys, "value")
     dev = F.abs(F.col("value") - F.col("med")) / F.when(F.col("mad") > 0, F.col("mad"))
     return (rows.join(spread.select(*keys, "med", "mad"), keys, "left")
-            .withColumn("deviation", F.coalesce(F.log1p(F.least(dev, F.lit(1e6))), F.lit(0.0)))
+            .withColumn("deviation", F.coalesce(F.log1p(dev), F.lit(0.0)))
             .withColumn("far", F.coalesce((dev > 5).cast("double"), F.lit(0.0)))
             .drop("med", "mad"))
 

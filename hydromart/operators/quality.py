@@ -107,9 +107,15 @@ def table_statistics(tables: Mapping[str, DataFrame],
         F.min("value").cast("string").alias("min_value"),
         F.max("value").cast("string").alias("max_value"),
     )
-    column_rows = per_column.join(row_counts, "table_name").select(
-        "table_name", "column_name", "row_count", F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"), "min_value", "max_value")
+    # listed columns of empty tables have no values, but a row each
+    listed = row_counts.sparkSession.createDataFrame(
+        [(t, c) for t in tables for c in columns.get(t, [])], "table_name string, column_name string")
+    column_rows = (listed.join(row_counts, "table_name")
+                   .join(per_column, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "row_count",
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_value", "max_value"))
     return table_rows.unionByName(column_rows)
 
 

@@ -50,13 +50,15 @@ def scan_logs(log_file: DataFrame, rules=ERROR_RULES) -> DataFrame:
 
 
 def step_events(lines: DataFrame) -> DataFrame:
-    """Parsed step lines: ``step``, ``phase`` ('start' or 'end') and the UTC time."""
-    local = F.to_timestamp_ntz(F.regexp_extract("line", STEP_LINE, 3),
-                               F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    """Parsed step lines: ``step``, ``phase`` ('start' or 'end') and the UTC time.
+
+    Lines with an impossible date or time are left out, like lines of other shapes.
+    """
+    local = F.regexp_extract("line", STEP_LINE, 3).try_cast("timestamp_ntz")
     sign = F.when(F.regexp_extract("line", STEP_LINE, 4) == "-", -1).otherwise(1)
     offset = sign * (F.regexp_extract("line", STEP_LINE, 5).cast("int") * 60
                      + F.regexp_extract("line", STEP_LINE, 6).cast("int"))
-    return (lines.where(F.col("line").rlike(STEP_LINE))
+    return (lines.where(F.col("line").rlike(STEP_LINE) & local.isNotNull())
             .select("*", F.regexp_extract("line", STEP_LINE, 1).alias("step"),
                     F.regexp_extract("line", STEP_LINE, 2).alias("phase"),
                     F.timestamp_add("MINUTE", -offset, local).alias("at_utc")))

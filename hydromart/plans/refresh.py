@@ -177,6 +177,7 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     loads = detected.where("action = 'load'").select("feed", "job_id", "log_modified_at")
     load_rows = loads.collect()  # one small control row per feed
     if not load_rows:
+        _log_state(warehouse, run_id, "finished")
         done("detect", "no new export")
         return _report(warehouse, None, config.source_id, False)
     job_id = max(load_rows, key=lambda r: (r["log_modified_at"], r["feed"]))["job_id"]
@@ -219,10 +220,11 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     done("analyze_warehouse")
 
     entity = {t: df for t, df in staged_dfs.items() if t not in ("summary", "code")}
-    old = warehouse.live_counts(list(entity), config.source_id).select(
-        "table_name", F.col("live_rows").alias("rows"))
-    first_load = not any(warehouse.exists(warehouse.live(t)) for t in entity)
-    checks = quality.validate_counts(staged_counts(entity), None if first_load else old,
+    # a table without rows of this source has no old count: its first load passes
+    loaded = [t for t in entity if warehouse.partition_location(t, config.source_id)]
+    old = warehouse.live_counts(loaded, config.source_id).select(
+        "table_name", F.col("live_rows").alias("rows")) if loaded else None
+    checks = quality.validate_counts(staged_counts(entity), old,
                                      _rules(spark, config, entity))
     failed = checks.where("NOT passed").count()
     if failed:

@@ -1,10 +1,10 @@
 """A persistent table keyed by one column that keeps the newest version of each key.
 
-The table is a catalog table partitioned by a hash bucket of the key.  A merge touches
-only the buckets its batch hits: those buckets are read (partition pruning), merged with
-the batch in one full outer join on the key, written to a new folder, and switched in
-by pointing each bucket's partition at it.  Untouched buckets are never rewritten, and
-a merge that fails before the switch leaves the table as it was.
+Rows are stored by a hash bucket of the key, and a small log in the table's folder says
+where each bucket is now.  A merge touches only the buckets its batch hits: they are
+read, merged with the batch in one full outer join on the key, written to a new folder,
+and switched in together.  A merge that fails before the switch leaves the table as it
+was, and any later process finds the table by its folder alone.
 
 A batch row replaces a stored row only when its change time is later; a repeated or
 older row changes nothing, so merging the same batch twice gives the same table.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydromart.operators.versions import latest_versions
+from hydromart.plans.pointers import Pointers
 
 BUCKET = "_bucket"
 
@@ -35,52 +36,32 @@ def newest(target: DataFrame, batch: DataFrame, key: str, changed_at: str) -> Da
 
 
 class VersionedTable:
-    """Newest-version table ``name`` in ``database`` with files under ``root``."""
+    """Newest-version table of rows with a ``key``, stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str, name: str, key: str,
-                 changed_at: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, key: str, changed_at: str, buckets: int = 16):
         self.spark, self.root, self.key, self.changed_at = spark, root.rstrip("/"), key, changed_at
-        self.name = f"{database}.{name}"
         self.buckets = buckets
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/catalog'")
+        self.pointers = Pointers(spark, self.root)
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        return bool(self.pointers.current())
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).drop(BUCKET)
+        return self.spark.read.parquet(*self.pointers.current().values())
 
     def merge(self, batch: DataFrame) -> None:
-        batch = batch.withColumn(BUCKET, self._bucket())
-        folder = f"{self.root}/versions/{uuid.uuid4().hex[:12]}"
-        if not self.exists():
-            merged = latest_versions(batch.drop(BUCKET), self.key, self.changed_at)
-            merged.withColumn(BUCKET, self._bucket()).write.partitionBy(BUCKET).parquet(folder)
-            schema = self.spark.read.parquet(folder).schema
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
-                             if f.name != BUCKET)
-            self.spark.sql(f"CREATE TABLE {self.name} ({cols}, {BUCKET} INT) USING parquet "
-                           f"PARTITIONED BY ({BUCKET}) LOCATION '{self.root}/table'")
-            touched = [r[0] for r in self.spark.read.parquet(folder).select(BUCKET).distinct()
-                       .collect()]
+        stored = self.pointers.current()
+        touched = [str(r[0]) for r in batch.select(self._bucket()).distinct().collect()]
+        if not touched:
+            return
+        old = [stored[b] for b in touched if b in stored]
+        if old:
+            merged = newest(self.spark.read.parquet(*old), batch, self.key, self.changed_at)
         else:
-            touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            current = self.spark.table(self.name).where(F.col(BUCKET).isin(touched))
-            merged = newest(current, batch, self.key, self.changed_at)
-            merged.withColumn(BUCKET, self._bucket()).write.partitionBy(BUCKET).parquet(folder)
-        existing = {int(p.split("=")[1]) for (p,) in
-                    self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        for b in touched:
-            path = f"{folder}/{BUCKET}={b}"
-            if b in existing:
-                self.spark.sql(f"ALTER TABLE {self.name} PARTITION ({BUCKET}={b}) "
-                               f"SET LOCATION '{path}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({BUCKET}={b}) "
-                               f"LOCATION '{path}'")
-        self.spark.sql(f"REFRESH TABLE {self.name}")
+            merged = latest_versions(batch, self.key, self.changed_at)
+        folder = f"{self.root}/versions/{uuid.uuid4().hex[:12]}"
+        merged.withColumn(BUCKET, self._bucket()).write.partitionBy(BUCKET).parquet(folder)
+        self.pointers.change({b: f"{folder}/{BUCKET}={b}" for b in touched})

@@ -8,6 +8,9 @@ old folder stays in place, so a failed publish is undone by pointing back.
 
 Small state tables (the last-load record, processed markers) are versioned the same
 way: every change is a whole new folder and a switch of the table's location.
+
+The warehouse's folder records all current locations, those of one publish together.
+A later session attaches to them, so a publish that was cut off leaves the old tables.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hydromart.model import DATA_SOURCE_ID
+from hydromart.plans.pointers import Pointers
 
 # Sort keys of the staged warehouse tables: files are written sorted on the key, which
 # keeps Parquet min/max statistics tight for lookups by key.
@@ -40,6 +44,18 @@ class Warehouse:
         self.database = database or "hydromart_" + uuid.uuid4().hex[:10]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} "
                   f"LOCATION '{self.root}/catalog'")
+        self.pointers = Pointers(spark, self.root)
+        self._attach()
+
+    def _attach(self) -> None:
+        """Point the session's catalog at the state that the warehouse's folder records."""
+        for name, path in self.pointers.current().items():
+            kind, table, *source = name.split("/")
+            if kind == "state":
+                self._point_state(table, path)
+            else:
+                self._ensure_live(table, path)
+                self._point(table, int(source[0]), path)
 
     # --- naming ---------------------------------------------------------------------
 
@@ -105,22 +121,24 @@ class Warehouse:
                 fail_on: str | None = None) -> None:
         """Swap each table's partition of ``source_id`` to its staged folder.
 
-        All old locations are recorded first; if any swap fails, every table already
-        switched is pointed back, so readers end with the old data everywhere.
+        All old locations are recorded first; if any swap fails, every table that was
+        begun is pointed back, so readers end with the old data everywhere.
         ``fail_on`` names a table whose swap is made to fail, to exercise the restore.
         """
         previous = {t: self.partition_location(t, source_id) for t in staged}
-        done: list[str] = []
+        begun: list[str] = []
         try:
             for table, path in staged.items():
+                begun.append(table)
                 self._ensure_live(table, path)
                 if table == fail_on:
                     raise RuntimeError(f"publish of {table} failed")
                 self._point(table, source_id, path)
-                done.append(table)
+            self.pointers.change({f"live/{t}/{source_id}": path for t, path in staged.items()})
         except Exception:
-            for table in done:
-                self._point(table, source_id, previous[table])
+            for table in begun:
+                if self.exists(self.live(table)):
+                    self._point(table, source_id, previous[table])
             raise
 
     def live_counts(self, tables, source_id: int = DATA_SOURCE_ID) -> DataFrame:
@@ -150,13 +168,17 @@ class Warehouse:
         """Write a whole new version of a small state table and switch to it."""
         path = self.new_folder("state", name)
         df.write.parquet(path)
+        self._point_state(name, path)
+        self.pointers.change({f"state/{name}": path})
+        return self.spark.table(f"{self.database}.{name}")
+
+    def _point_state(self, name: str, path: str) -> None:
         full = f"{self.database}.{name}"
         if self.exists(full):
             self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {full}")
         else:
             self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-        return self.spark.table(full)
 
     def record_last_load(self, source_id: int, job_id: str | None,
                          completed_at: datetime | None = None) -> DataFrame:

@@ -128,7 +128,3 @@ def latest_decisions(spark: SparkSession, sink: str) -> DataFrame:
                                            F.struct("log_modified_at", "batch_id")).alias("r"))
             .select("feed", "r.log_modified_at", "r.marked_at", "r.complete", "r.is_new",
                     "r.job_id", "r.action"))
-
-
-def stream_id() -> str:
-    return uuid.uuid4().hex[:12]

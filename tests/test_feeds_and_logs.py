@@ -122,3 +122,17 @@ def test_step_durations_and_failure_report(spark):
     rep = runlog.run_failure_report(lf).collect()[0]
     assert (rep.steps_started, rep.steps_ended, rep.failed_step) == (2, 1, "publish")
     assert (rep.first_error_line_no, rep.first_error_rule, rep.finished) == (4, 1, False)
+
+
+def test_step_lines_with_impossible_dates_are_left_out(spark):
+    from hydromart.operators.runlog import step_events
+    lines = spark.createDataFrame(
+        [("load start time: 2026-02-30 01:02:03.000000 +00:00",), ("load end time: 2026-02-28 01:02:03.000000 -05:30",)],
+        "line string")
+    assert [str(r.at_utc) for r in step_events(lines).collect()] == ["2026-02-28 06:32:03"]
+
+
+def test_state_codes_are_padded_but_never_cut(spark):
+    from hydromart.functions.measures import state_code
+    codes = spark.createDataFrame([("6",), ("06",), ("006",), ("",), (None,)], "c string")
+    assert [r[0] for r in codes.select(state_code("c")).collect()] == ["06", "06", "006", "00", None]

@@ -50,3 +50,9 @@ def test_code_descriptions_prefer_partner_then_snapshot_then_fallback(spark):
     assert got == {("state", "06"): ("Barzen", True), ("activity_media", "Water"): ("Water: surface", False),
                    ("state", "07"): ("07", True), ("organization", "ORG1"): ("Lake Group", False),
                    ("country", "US"): ("US", False)}
+
+
+def test_empty_tables_have_a_row_per_column(spark):
+    df = spark.createDataFrame([], "a_uid long")
+    rows = {tuple(r) for r in quality.table_statistics({"t": df}, {"t": ["a_uid"]}).collect()}
+    assert rows == {("t", None, 0, None, None, None, None), ("t", "a_uid", 0, 0, 0, None, None)}

@@ -154,3 +154,47 @@ def test_validation_examples(spark):
 def test_foreign_keys_cover_declared_constraints():
     assert [k.name for k in FOREIGN_KEYS] == ["activity_station", "metric_activity",
                                               "result_activity", "limit_result", "prep_result"]
+
+
+def test_later_session_finds_tables_marks_and_loads(spark, clean_snapshot, warehouse):
+    run_refresh(spark, clean_snapshot, warehouse)
+    warehouse.record_last_load(2, "other")
+    later = Warehouse(spark, warehouse.root)  # another database name: nothing of the catalog is shared
+    assert _live(later) == _live(warehouse) and sum(_live(later).values()) > 0
+    assert later.read_state("processed_marker").count() == warehouse.read_state("processed_marker").count()
+    assert {r.data_source_id for r in later.record_last_load(3, "again").collect()} == {2, 3}
+    assert not any(r.published for r in run_refresh(spark, clean_snapshot, later).collect())
+
+
+def test_first_load_publishes_beside_another_source(spark, clean_snapshot, warehouse):
+    run_refresh(spark, clean_snapshot, warehouse, RefreshConfig(source_id=2))
+    fresh = Warehouse(spark, warehouse.root + "/next")
+    staged = {t: fresh.stage(spark.table(warehouse.live(t)), t, "s2") for t in WAREHOUSE_TABLES}
+    fresh.publish(staged, source_id=2)
+    report = run_refresh(spark, clean_snapshot, fresh, RefreshConfig(source_id=3)).collect()
+    assert all(r.published for r in report) and _live(fresh, 3) == _live(fresh, 2)
+
+
+@pytest.mark.parametrize("swapped", [1, 6])
+def test_publish_that_was_cut_off_is_completed(spark, clean_snapshot, warehouse, swapped):
+    staged = {t: warehouse.stage(df, t, "cut") for t, df in _built(spark, clean_snapshot).items()}
+    for t in WAREHOUSE_TABLES[:swapped]:  # the process ends before the publish is recorded
+        warehouse._ensure_live(t, staged[t])
+        warehouse._point(t, 3, staged[t])
+    report = run_refresh(spark, clean_snapshot, warehouse).collect()
+    assert all(r.published for r in report)
+    assert _live(warehouse) == {r.table_name: r.row_count for r in report}
+
+
+def _built(spark, root):
+    from hydromart.plans.refresh import build_warehouse_tables
+    return build_warehouse_tables({t: read_table(spark, root, t) for t in SNAPSHOT_TABLES}, 3)
+
+
+def test_failing_table_is_restored_too(spark, warehouse):
+    old = {t: warehouse.stage(spark.createDataFrame([(1,)], "k long"), t, "old") for t in ("station", "activity")}
+    warehouse.publish(old)
+    new = {t: warehouse.stage(spark.createDataFrame([(2,)], "k long"), t, "new") for t in ("station", "activity")}
+    with pytest.raises(RuntimeError):
+        warehouse.publish(new, fail_on="activity")
+    assert all(spark.table(warehouse.live(t)).first().k == 1 for t in old)

@@ -6,7 +6,6 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from datetime import datetime
 
 from hydromart.plans.upsert import VersionedTable
@@ -26,12 +25,12 @@ def _stream(spark, folder):
 
 def test_upsert_stream_keeps_newest_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="stream-")
-    table = VersionedTable(spark, f"{root}/table", "s_" + uuid.uuid4().hex[:8], "result",
-                           "res_uid", "res_last_change", buckets=4)
+    table = VersionedTable(spark, f"{root}/table", "res_uid", "res_last_change", buckets=4)
     _arrive(spark, f"{root}/in", [(1, "b", T2), (2, "x", T1)])
     _arrive(spark, f"{root}/in", [(1, "a", T1), (2, "x", T1)])          # late and repeated
     streams.upsert_results_stream(_stream(spark, f"{root}/in"), table,
                                   f"{root}/cp").awaitTermination()
+    table = VersionedTable(spark, f"{root}/table", "res_uid", "res_last_change", buckets=4)
     _arrive(spark, f"{root}/in", [(1, "c", T3), (3, "z", T1), (1, "a", T1)])
     streams.upsert_results_stream(_stream(spark, f"{root}/in"), table,
                                   f"{root}/cp").awaitTermination()       # restart

@@ -25,7 +25,7 @@ from hydromart.operators.versions import current_activities, current_results
 from hydromart.plans.warehouse import Warehouse
 from hydromart.sources.snapshot import read_table
 
-STEPS = ("detect", "load", "analyze_staging", "transform", "summarise", "check_integrity",
+STEPS = ("detect", "load", "analyze_staging", "quarantine", "transform", "summarise", "check_integrity",
          "analyze_warehouse", "validate", "publish", "record_load", "mark_processed")
 
 
@@ -97,11 +97,40 @@ def staged_snapshot(spark: SparkSession, database: str,
     return {t: spark.table(staging_table(database, t)) for t in tables}
 
 
-def build_warehouse_tables(src: dict[str, DataFrame],
-                           source_id: int = DATA_SOURCE_ID) -> dict[str, DataFrame]:
-    """The seven warehouse tables from (staged) snapshot tables."""
-    acts = current_activities(src["activity"])
-    res = current_results(src["sample_result"])
+def quarantine_orphans(src: dict[str, DataFrame], warehouse: Warehouse, folder: str,
+                       keys: tuple = FOREIGN_KEYS) -> dict[str, DataFrame]:
+    """The staged tables at their current versions, without rows that lack a parent.
+
+    Constraints are taken in order, parents first, so a row whose parent is itself an
+    orphan leaves too.  Every version of an orphan goes to the state table
+    ``quarantine_<constraint>``, which each run replaces whole.  The tables that remain
+    are written to ``folder``, so later steps never reduce the versions again.
+    """
+    spark = warehouse.spark
+    clean = src | {"activity": current_activities(src["activity"]),
+                   "sample_result": current_results(src["sample_result"])}
+    for fk in keys:
+        parents = clean[fk.parent].select(F.col(fk.parent_column).alias("_parent")).distinct()
+        child = clean[fk.child]
+        path = f"{folder}/{fk.child}"
+        (child.join(parents, F.col(fk.column) == F.col("_parent"), "left")
+         .withColumn("_orphan", F.col(fk.column).isNotNull() & F.col("_parent").isNull())
+         .drop("_parent").write.parquet(path))
+        split = spark.read.parquet(path)
+        clean[fk.child] = split.where("not _orphan").drop("_orphan")
+        out = split.where("_orphan").select(fk.child_key).distinct()
+        warehouse.write_state(f"quarantine_{fk.name}", src[fk.child].join(out, fk.child_key, "left_semi"))
+    return clean
+
+
+def build_warehouse_tables(src: dict[str, DataFrame], source_id: int = DATA_SOURCE_ID,
+                           current: bool = False) -> dict[str, DataFrame]:
+    """The seven warehouse tables from (staged) snapshot tables.
+
+    ``current`` says that activities and results hold one version per key already.
+    """
+    acts = src["activity"] if current else current_activities(src["activity"])
+    res = src["sample_result"] if current else current_results(src["sample_result"])
     loc, ref = src["monitoring_location"], src["ref_code"]
     return {
         "station": transforms.build_station(loc, src["organization"], ref, source_id),
@@ -196,7 +225,10 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
         for t in config.tables])
     done("analyze_staging")
 
-    built = build_warehouse_tables(src, config.source_id)
+    src = quarantine_orphans(src, warehouse, f"{staging}/clean", config.keys)
+    done("quarantine")
+
+    built = build_warehouse_tables(src, config.source_id, current=True)
     entity_tables = [t for t in WAREHOUSE_TABLES if t not in ("summary", "code")]
     staged = dict(zip(entity_tables, run_concurrently(
         [lambda t=t: warehouse.stage(built[t], t, run_id) for t in entity_tables])))

@@ -69,11 +69,30 @@ def test_refresh_publishes_then_second_run_does_nothing(spark, clean_snapshot, w
     assert _live(warehouse) == live
 
 
-def test_refresh_blocks_publish_on_orphans(spark, warehouse):
-    report = run_refresh(spark, data_dir("sf0.001"), warehouse).collect()
-    assert not any(r.published for r in report)
-    assert all(v == 0 for v in _live(warehouse).values())
-    assert warehouse.read_state("processed_marker") is None
+def test_orphans_go_to_quarantine_and_the_rest_is_published(spark, warehouse):
+    root = data_dir("sf0.001")
+    report = {r.table_name: r for r in run_refresh(spark, root, warehouse).collect()}
+    assert all(r.published for r in report.values())
+
+    def rows(table, key, parent, changed=None):
+        """Plain version: per key the parent of its newest row."""
+        found = {}
+        for r in read_table(spark, root, table).collect():
+            if r[key] not in found or changed and r[changed] > found[r[key]][1]:
+                found[r[key]] = (r[parent], r[changed] if changed else None)
+        return {k: v[0] for k, v in found.items()}
+
+    places = {r.mloc_uid for r in read_table(spark, root, "monitoring_location").collect()}
+    acts = rows("activity", "act_uid", "mloc_uid", "act_last_change")
+    good_acts = {k for k, p in acts.items() if p is None or p in places}
+    res = rows("sample_result", "res_uid", "act_uid", "res_last_change")
+    good_res = {k for k, p in res.items() if p is None or p in good_acts}
+    limits = rows("result_detect_quant_limit", "rdqlmt_uid", "res_uid")
+    assert report["activity"].row_count == len(good_acts) < len(acts)
+    assert report["result"].row_count == len(good_res) < len(res)
+    assert report["detection_limit"].row_count == len({k for k, p in limits.items() if p is None or p in good_res})
+    held = {r.res_uid for r in warehouse.read_state("quarantine_result_activity").collect()}
+    assert held == set(res) - good_res
 
 
 def test_other_sources_untouched_and_empty_publish(spark, warehouse):

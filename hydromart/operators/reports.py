@@ -440,12 +440,13 @@ TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 def comment_terms(results: DataFrame) -> DataFrame:
     """Words of lab comments: results holding each term, and all its occurrences."""
-    terms = results.where(F.col("res_lab_comment").isNotNull()).select(
-        "res_uid", F.explode(F.regexp_extract_all(F.lower("res_lab_comment"),
-                                                  F.lit(TERM_PATTERN), 0)).alias("term"))
-    per_result = terms.groupBy("term", "res_uid").agg(F.count("*").alias("n"))
-    return per_result.groupBy("term").agg(F.count("*").cast("bigint").alias("results"),
-                                          F.sum("n").cast("bigint").alias("occurrences"))
+    # words are sorted within each comment, so its first use of a term shows without a shuffle
+    words = results.select(F.sort_array(F.regexp_extract_all(
+        F.lower("res_lab_comment"), F.lit(TERM_PATTERN), 0)).alias("words"))
+    used = words.select(F.explode(F.transform("words", lambda w, i: F.struct(
+        w.alias("term"), ((i == 0) | (F.get("words", i - 1) != w)).alias("first")))).alias("w"))
+    return used.groupBy("w.term").agg(F.count_if("w.first").cast("bigint").alias("results"),
+                                      F.count("*").cast("bigint").alias("occurrences"))
 
 
 def sampling_gaps(activities: DataFrame, min_gap_days: int = 365) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,31 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered(docs: DataFrame, number: str) -> DataFrame:
+    """``docs``, written with a number for each row in the new column ``number``."""
+    return saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+
+
+def row_ids(docs: DataFrame, number: str) -> DataFrame:
+    """``docs`` with a ``doc_id`` of its own for each row, in the order of the ids, null last.
+
+    It is a struct that ends in the row's ``number``, so rows that repeat an id differ.
+    """
+    return docs.withColumn("doc_id", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(number).alias("number")))
+
+
+def first_rows(docs: DataFrame, first: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of each group of ``docs``: that of the smallest ``doc_id``, null last.
+
+    ``first`` gets the rows with ids of their own and returns ``doc_id, first_id``.
+    """
+    number = free_name(docs, "row_number")
+    rows = numbered(docs, number)
+    dropped = first(row_ids(rows, number)).where("doc_id <> first_id").select(F.col("doc_id.number").alias(number))
+    return rows.join(dropped, number, "left_anti").select(docs.columns)
+
+
 def running_offsets(df: DataFrame, group: str, order: list[str], size: str) -> DataFrame:
     """Add ``offset``: the sum of ``size`` over the rows before this one in its group.
 

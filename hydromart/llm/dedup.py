@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import SPACE, saved
+from hydromart.llm.common import SPACE, first_rows, saved
 
 
 def normalised(text: str | Column) -> Column:
@@ -41,6 +41,8 @@ def exact_groups(docs: DataFrame, content_hash: Callable[[Column], Column] = F.m
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller id has."""
-    dropped = exact_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each text, that of the smallest id.
+
+    Rows are told apart even where they repeat an id or have none.
+    """
+    return first_rows(docs, lambda rows: exact_groups(rows).select("doc_id", F.col("keep_id").alias("first_id")))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import SPACE, running_offsets, saved
+from hydromart.llm.common import SPACE, free_name, numbered, row_ids, running_offsets, saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -153,7 +153,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: one row each, its text all words drawn from it.
 
     A text drawn whole stays as it is; one drawn twice is repeated.  Documents of which
-    nothing is drawn, and those without words, leave.  Needs unique ``doc_id``s.
+    nothing is drawn, and those without words, leave.  Rows that repeat an id, or have
+    none, are documents of their own.
     """
 
     @F.pandas_udf("string")
@@ -172,9 +173,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
             out.append("\n".join(copies))
         return pd.Series(out, dtype=object)
 
-    drawn = mix_sources(docs, **options).spans.groupBy("doc_id", "size").agg(
-        F.collect_list(F.struct("start", "words")).alias("_spans")).withColumnRenamed("size", "_size")
-    out = docs.join(drawn, "doc_id").withColumn("text", taken("text", "_size", "_spans"))
+    number, drawn_name = free_name(docs, "row_number"), free_name(docs, "drawn")
+    rows = numbered(docs, number)
+    drawn = (mix_sources(row_ids(rows, number), **options).spans.groupBy("doc_id", "size")
+             .agg(F.collect_list(F.struct("start", "words")).alias("spans"))
+             .select(F.col("doc_id.number").alias(number), F.struct("size", "spans").alias(drawn_name)))
+    out = rows.join(drawn, number).withColumn("text", taken("text", f"{drawn_name}.size", f"{drawn_name}.spans"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))
     return out.select(docs.columns)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,6 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Words that make the strings after them worth measuring.
 SENSITIVE = re.compile(r"(?ai)passphrase|password|passwd|credential|private[ _-]?key|access[ _-]?key|auth|bearer|secret|token|signature|api[ _-]?key")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Names and literals that are common in code and configuration.
 IDENTIFIERS = ("username password passwd secret token api_key access_key private_key client_id client_secret "
                "authorization bearer credentials signature session_id request response configuration environment "
@@ -26,6 +27,8 @@ IDENTIFIERS = ("username password passwd secret token api_key access_key private
                "0000000000000000 ----------------")
 #: How far before a candidate a sensitive word may stand, and how much text around it primes.
 REACH, AROUND = 64, 512
+#: The next string worth measuring, if it begins within reach.
+CANDIDATE = re.compile(rf"(?s).{{0,{REACH}}}?([A-Za-z0-9+/_=-]{{16,}})")
 #: Compressed bytes per byte from which a string counts as new, beyond the frame's own.
 NOVELTY = 0.7
 
@@ -50,18 +53,18 @@ def novelty(candidate: str, around: str) -> float:
 
 def novel_spans(text: str, base: list[Span]) -> list[Span]:
     """Incompressible strings shortly after a sensitive word, outside the base spans."""
+    starts, ends = [b[0] for b in base], [0, *accumulate((b[2] for b in base), max)]
     out, done = [], 0
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), done)):
-            if m.start() > word.end() + REACH:
-                break
-            done = m.end()
-            if (len(set(m[0])) < 10 or not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0])
-                    or any(b[0] < m.end() and m.start() < b[2] for b in base)):
+        done = max(word.end(), done)
+        while (m := CANDIDATE.match(text, done)) and m.start(1) <= word.end() + REACH:
+            found, (start, done) = m[1], m.span(1)
+            if (len(set(found)) < 10 or not re.search(r"[0-9]", found) or not re.search(r"[A-Za-z]", found)
+                    or ends[bisect_left(starts, done)] > start):
                 continue
-            around = f"{text[max(0, m.start() - AROUND):m.start()]} {text[m.end():m.end() + AROUND]}"
-            if novelty(m[0], around) >= NOVELTY:
-                out.append((m.start(), 3, m.end(), "novel"))
+            around = f"{text[max(0, start - AROUND):start]} {text[done:done + AROUND]}"
+            if novelty(found, around) >= NOVELTY:
+                out.append((start, 3, done, "novel"))
     return out
 
 

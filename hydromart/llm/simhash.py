@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import saved
+from hydromart.llm.common import first_rows, saved
 from hydromart.operators.graph import connected_components
 
 #: Generator polynomial of the binary Golay code of length 23.
@@ -139,7 +139,9 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFra
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that of the smallest id."""
-    dropped = (near_groups(docs, shingle, max_bits)
-               .where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each near-duplicate group, that of the smallest id.
+
+    Rows are told apart even where they repeat an id or have none.
+    """
+    return first_rows(docs, lambda rows: near_groups(rows, shingle, max_bits)
+                      .select("doc_id", F.col("component_id").alias("first_id")))

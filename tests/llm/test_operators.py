@@ -380,3 +380,28 @@ def test_new_strings_near_sensitive_words(spark):
              "the access key is application_configuration_2024", f"bearer {key}; bearer {key}"]
     found = [r.n_novel for r in secrets.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()]
     assert found[:4] == [1, 0, 0, 0]
+
+
+def test_long_texts_of_sensitive_words_are_scanned_once():
+    # made-up text and credential
+    text = "token of the day " * 50_000 + "passphrase hX7q9ZkT2mVb4LwR8sNd"
+    base = secrets.base_spans(text)
+    assert base == [] and [s[3] for s in secrets.novel_spans(text, base)] == ["novel"]
+
+
+# ---- rows that repeat an id, or have none --------------------------------------------
+
+def test_stages_tell_rows_apart_without_their_ids(spark):
+    own, copied = "a clean text that no other row has", "one two three four five"
+    docs = spark.createDataFrame(
+        [(1, copied, "a", 1), (5, copied, "a", 2), (5, own, "a", 3), (None, "a text without an id", "b", 4),
+         (None, copied, "b", 5), (7, "x y z", "b", 6), (7, "x y z", "b", 6)],
+        "doc_id long, text string, source string, row_number int")
+    for stage in (dedup.drop_exact_copies, simhash.drop_near_copies):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert sorted(r.row_number for r in kept.collect()) == [1, 3, 4, 6]
+    texts = {r.row_number: r.text for r in docs.collect()}
+    mixed = mixing.mixed_documents(docs, weights=(1,), share=2.0).collect()
+    assert len(mixed) == 7
+    assert all(r.text == f"{texts[r.row_number]}\n{texts[r.row_number]}" for r in mixed)

@@ -570,23 +570,25 @@ def sens_slope_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seasonal_trend_test(spark: SparkSession, root: str) -> DataFrame:
-    """Seasonal Kendall test per station and characteristic, seasons being months.
+    """Seasonal Kendall test per station, characteristic and unit, seasons being months.
 
-    One value per station, characteristic, year and month (the month's mean of numeric
-    results, units not converted); series need two or more years.
+    One value per series, year and month (the month's mean of numeric results).  Units are
+    not converted, so each has a series of its own, and results without a unit have none.
+    Series need two or more years.
     """
     from pyspark.sql import functions as F
 
     from hydromart.operators import reports, trends
     s = Snapshot(spark, root)
-    res = reports.with_value(s.current_result).where(F.col("value").isNotNull())
+    series = ["mloc_uid", "chr_uid", "msunt_uid"]
+    res = reports.with_value(s.current_result).where("value is not null and msunt_uid is not null")
     acts = s.current_activity.where(F.col("mloc_uid").isNotNull() & (
         F.to_date("act_start_time") > F.lit("1900-01-01").cast("date")))
-    monthly = (res.select("act_uid", "chr_uid", "value")
+    monthly = (res.select("act_uid", "chr_uid", "msunt_uid", "value")
                .join(acts.select("act_uid", "mloc_uid", "act_start_time"), "act_uid")
-               .groupBy("mloc_uid", "chr_uid", F.year("act_start_time").alias("year"),
+               .groupBy(*series, F.year("act_start_time").alias("year"),
                         F.month("act_start_time").alias("season"))
                .agg(F.avg("value").alias("value")))
-    enough = (monthly.groupBy("mloc_uid", "chr_uid").agg(F.count_distinct("year").alias("_y"))
+    enough = (monthly.groupBy(*series).agg(F.count_distinct("year").alias("_y"))
               .where(F.col("_y") >= 2).drop("_y"))
-    return trends.seasonal_kendall(monthly.join(enough, ["mloc_uid", "chr_uid"], "left_semi"))
+    return trends.seasonal_kendall(monthly.join(enough, series, "left_semi"))

@@ -36,6 +36,14 @@ def test_selection_matches_brute_force_on_large_series():
         assert trends.mann_kendall_s(t, v) == bk
 
 
+def test_selected_slope_is_that_of_a_pair():
+    # made-up series with an odd number of pairs, so that one pair is the median
+    t = np.arange(67.0)
+    v = np.random.default_rng(5).normal(0, 1, 67)
+    i, j = np.triu_indices(67, 1)
+    assert trends.sen_slope(t, v)[1] == np.median((v[j] - v[i]) / (t[j] - t[i]))
+
+
 def test_count_increasing():
     seq = np.array([3, 1, 2, 2, 5, 0])
     expected = sum(1 for i, j in itertools.combinations(range(len(seq)), 2) if seq[i] < seq[j])
@@ -63,7 +71,7 @@ def test_seasonal_kendall_without_serial_correlation_terms():
     # made-up monthly series, two seasons, steadily rising
     pdf = pd.DataFrame({"mloc_uid": 1, "chr_uid": 2, "year": [2001, 2002, 2003, 2004] * 2,
                         "season": [1] * 4 + [7] * 4, "value": [1.0, 2, 3, 4, 5, 6, 7, 8]})
-    out = trends._seasonal_group((1, 2), pdf)
+    out = trends._seasonal_group((1, 2, 3), pdf)
     assert out["s"] == 12 and math.isclose(out["var_s"], 2 * 4 * 3 * 13 / 18)
     assert out["trend"] in ("up", "none")
 
@@ -74,7 +82,7 @@ def test_seasonal_covariance_matches_loops():
     rows = [(y, m, float(rng.normal(m, 1))) for y in range(2001, 2010) for m in (1, 4, 7, 10)
             if rng.random() > 0.2]
     pdf = pd.DataFrame(rows, columns=["year", "season", "value"])
-    out = trends._seasonal_group((1, 2), pdf)
+    out = trends._seasonal_group((1, 2, 3), pdf)
     wide = pdf.pivot_table(index="year", columns="season", values="value")
     x = wide.to_numpy()
     n = x.shape[0]

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydromart.session import fresh_folder
 
 #: The white space that separates words: space, tab and the line breaks up to CR.
 SPACE = r"[\x20\x09-\x0D]+"
+#: Row numbers are below this.
+ROWS = Decimal(1 << 63)
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -42,10 +45,16 @@ def numbered(docs: DataFrame, number: str) -> DataFrame:
 def row_ids(docs: DataFrame, number: str) -> DataFrame:
     """``docs`` with a ``doc_id`` of its own for each row, in the order of the ids, null last.
 
-    It is a struct that ends in the row's ``number``, so rows that repeat an id differ.
+    It is a decimal made of the integer id and the row's ``number``, so rows that repeat an
+    id differ; Spark finds the smallest of a group by hashing, which it can't for structs.
     """
-    return docs.withColumn("doc_id", F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(number).alias("number")))
+    place = F.coalesce(F.col("doc_id").cast("decimal(19,0)"), F.lit(ROWS))
+    return docs.withColumn("doc_id", (place * F.lit(ROWS) + F.col(number).cast("decimal(19,0)")).cast("decimal(38,0)"))
+
+
+def number_of(row_id: str) -> Column:
+    """The row's number in an id of :func:`row_ids`."""
+    return F.pmod(F.col(row_id), F.lit(ROWS)).cast("long")
 
 
 def first_rows(docs: DataFrame, first: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -55,7 +64,7 @@ def first_rows(docs: DataFrame, first: Callable[[DataFrame], DataFrame]) -> Data
     """
     number = free_name(docs, "row_number")
     rows = numbered(docs, number)
-    dropped = first(row_ids(rows, number)).where("doc_id <> first_id").select(F.col("doc_id.number").alias(number))
+    dropped = first(row_ids(rows, number)).where("doc_id <> first_id").select(number_of("doc_id").alias(number))
     return rows.join(dropped, number, "left_anti").select(docs.columns)
 
 

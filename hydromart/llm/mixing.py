@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import SPACE, free_name, numbered, row_ids, running_offsets, saved
+from hydromart.llm.common import SPACE, free_name, number_of, numbered, row_ids, running_offsets, saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -177,7 +177,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     rows = numbered(docs, number)
     drawn = (mix_sources(row_ids(rows, number), **options).spans.groupBy("doc_id", "size")
              .agg(F.collect_list(F.struct("start", "words")).alias("spans"))
-             .select(F.col("doc_id.number").alias(number), F.struct("size", "spans").alias(drawn_name)))
+             .select(number_of("doc_id").alias(number), F.struct("size", "spans").alias(drawn_name)))
     out = rows.join(drawn, number).withColumn("text", taken("text", f"{drawn_name}.size", f"{drawn_name}.spans"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))

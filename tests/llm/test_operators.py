@@ -395,7 +395,7 @@ def test_stages_tell_rows_apart_without_their_ids(spark):
     own, copied = "a clean text that no other row has", "one two three four five"
     docs = spark.createDataFrame(
         [(1, copied, "a", 1), (5, copied, "a", 2), (5, own, "a", 3), (None, "a text without an id", "b", 4),
-         (None, copied, "b", 5), (7, "x y z", "b", 6), (7, "x y z", "b", 6)],
+         (None, copied, "b", 5), (-7, "x y z", "b", 6), (-7, "x y z", "b", 6)],
         "doc_id long, text string, source string, row_number int")
     for stage in (dedup.drop_exact_copies, simhash.drop_near_copies):
         kept = stage(docs)

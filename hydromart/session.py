@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -68,13 +67,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and return the checkpointed copy.
+def cut_lineage(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
 
-    The rows are cached first: a reliable checkpoint writes its files in a second pass
-    over the data, which then reads the cache instead of computing the plan again.
+    The rows are computed once and stay as they are when an executor is lost later.
+    Adaptive execution sizes the files, and later joins see how large the table is.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

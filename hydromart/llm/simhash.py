@@ -102,7 +102,7 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFra
     fewer) bits.  The search runs on distinct fingerprints.  First each key's members are
     compared with the key's smallest fingerprint; most groups are whole after that.  Then
     members of one key are compared with each other only where they are in different
-    groups still.  A document without words has fingerprint 0 and is linked like others.
+    groups still, and the groups that this links are merged.  A document without words has fingerprint 0 and is linked like others.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be 0 to 4")
@@ -128,11 +128,12 @@ def near_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFra
     right = open_.select("key", F.col("fingerprint").alias("v"), F.col("component").alias("cv"))
     more = (left.join(right, (left["key"] == right["key"]) & (F.col("cu") < F.col("cv"))
                       & (differing_bits("u", "v") <= max_bits))
-            .select("u", "v").distinct())
-    links = saved(stars.unionByName(more), "links")
-    groups = connected_components(links)
+            .select(F.col("cu").alias("u"), F.col("cv").alias("v")).distinct())
+    merged = connected_components(saved(more, "group-links"))
     named = (distinct.join(groups.select(F.col("node").alias("fingerprint"), "component"), "fingerprint", "left")
-             .withColumn("component", F.coalesce("component", "fingerprint")))
+             .withColumn("component", F.coalesce("component", "fingerprint"))
+             .join(merged.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+             .withColumn("component", F.coalesce("whole", "component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = saved(named.join(smallest, "component").select("fingerprint", "component_id"), "near-groups")
     return rows.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -592,3 +592,33 @@ def seasonal_trend_test(spark: SparkSession, root: str) -> DataFrame:
     enough = (monthly.groupBy(*series).agg(F.count_distinct("year").alias("_y"))
               .where(F.col("_y") >= 2).drop("_y"))
     return trends.seasonal_kendall(monthly.join(enough, series, "left_semi"))
+
+
+# --- comparisons of results -----------------------------------------------------------
+
+def dissolved_exceeds_total(spark: SparkSession, root: str) -> DataFrame:
+    """Samples whose dissolved part is larger than their total: swapped or wrong results."""
+    from hydromart.operators.assessment import dissolved_above_total
+    return dissolved_above_total(Snapshot(spark, root).current_result)
+
+
+def unit_harmonised_results(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric results converted to the main unit of their characteristic."""
+    from hydromart.operators.assessment import harmonised_results
+    s = Snapshot(spark, root)
+    return harmonised_results(s.current_result, s.ref_code)
+
+
+def detection_limit_substitution(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics per characteristic and unit, non-detects taken as half their limit."""
+    from hydromart.operators.assessment import half_limit_statistics
+    s = Snapshot(spark, root)
+    return half_limit_statistics(s.current_result, s.result_detect_quant_limit, s.ref_code)
+
+
+def drinking_water_exceedances(spark: SparkSession, root: str) -> DataFrame:
+    """Results above the drinking-water limit per station and contaminant."""
+    from hydromart.operators.assessment import limit_exceedances
+    s = Snapshot(spark, root)
+    return limit_exceedances(s.current_result, s.current_activity, s.monitoring_location,
+                             s.characteristic, s.ref_code)

@@ -622,3 +622,25 @@ def drinking_water_exceedances(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return limit_exceedances(s.current_result, s.current_activity, s.monitoring_location,
                              s.characteristic, s.ref_code)
+
+
+def staged_key_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """The five entity tables stored in pieces by key, and the key range of each piece."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from hydromart.model import SNAPSHOT_SCHEMAS
+    from hydromart.plans.pieces import write_key_pieces
+    from hydromart.plans.refresh import build_warehouse_tables
+    from hydromart.plans.warehouse import CLUSTER_KEYS
+    from hydromart.session import cut_lineage, fresh_folder
+    s = Snapshot(spark, root)
+    tables = {name: s.table(name) for name in SNAPSHOT_SCHEMAS} | {
+        "activity": cut_lineage(s.current_activity), "sample_result": cut_lineage(s.current_result)}
+    built, folder = build_warehouse_tables(tables, current=True), fresh_folder(spark, "pieces")
+    ranges = []
+    for name in ("station", "activity", "activity_metric", "result", "detection_limit"):
+        found = write_key_pieces(built[name], CLUSTER_KEYS[name], f"{folder}/{name}")
+        ranges.append(found.select(F.lit(name).alias("table_name"), "piece", "min_key", "max_key", "row_count"))
+    return reduce(DataFrame.unionByName, ranges)

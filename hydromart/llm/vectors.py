@@ -113,7 +113,9 @@ def scan(index: DataFrame, entries: np.ndarray, q: np.ndarray, distances, k: int
         ids = np.full((len(q), keep), np.iinfo(np.int64).max)
         for b in batches:
             pivot, distance = b.column(2).to_numpy(), b.column(3).to_numpy()
-            edges = np.unique(np.r_[np.arange(0, len(pivot), RING), np.flatnonzero(np.diff(pivot)) + 1, len(pivot)])
+            # a batch can run across files of the index; the distance falls where a pivot's next file begins
+            new = (np.diff(pivot) != 0) | (np.diff(distance) < 0)
+            edges = np.unique(np.r_[np.arange(0, len(pivot), RING), np.flatnonzero(new) + 1, len(pivot)])
             rings = list(zip(edges[:-1], edges[1:]))
             gaps = np.array([np.maximum(np.maximum(distance[a] - from_pivot[:, pivot[a]],
                                                    from_pivot[:, pivot[a]] - distance[e - 1]), 0) for a, e in rings])

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hydromart.llm import chat, dedup, mixing, packing, queries, secrets, sharding, simhash, toxicity, vectors, warc
+from hydromart.llm.common import saved
 from hydromart.session import fresh_folder
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long"
@@ -293,6 +294,21 @@ def test_search_with_ties_and_few_vectors(spark):
         assert {tuple(r) for r in got.collect()} == plain_search(some)
 
 
+def test_search_of_a_pivot_in_several_files(spark, monkeypatch):
+    # on a circle, so that the best of a query are near it and most of the index is left out
+    rows = [(i, [round(1024 * f(i)) / 256 for f in (math.cos, math.sin)]) for i in range(3000)]
+
+    def far_files_first(df, purpose):
+        if purpose == "vector-index":
+            return df.repartitionByRange(7, F.desc("distance")).sortWithinPartitions("pivot", "distance").coalesce(1)
+        return saved(df, purpose)
+
+    monkeypatch.setattr(vectors, "PIVOTS", 1)
+    monkeypatch.setattr(vectors, "saved", far_files_first)
+    found = vectors.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert {tuple(r) for r in vectors.search(found, found.where("vec_id % 50 = 0")).collect()} == plain_search(rows)
+
+
 # ---- chats --------------------------------------------------------------------------
 
 def expected_digests(rows):

@@ -130,6 +130,22 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return out
 
 
+def raise_to_peaks(out: np.ndarray, owner: np.ndarray, ratio: np.ndarray) -> None:
+    """Raise ``out`` of each text to the highest mean of ``ratio`` over a passage.
+
+    A text shorter than a passage is a passage of its own length.  Sums are made gram by
+    gram, so that a text's neighbours do not even change the rounding.
+    """
+    starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+    sizes = np.diff(np.r_[starts, len(owner)])
+    padded, total = np.r_[ratio, np.zeros(PASSAGE - 1)], np.zeros(len(ratio))
+    for k in range(PASSAGE):
+        total += padded[k:k + len(ratio)]
+    total[np.arange(len(ratio)) + PASSAGE > np.repeat(starts + sizes, sizes)] = -np.inf
+    mean = np.where(sizes < PASSAGE, np.add.reduceat(ratio, starts) / sizes, np.maximum.reduceat(total, starts) / PASSAGE)
+    np.maximum.at(out, owner[starts], mean)
+
+
 def add_peak(docs: DataFrame, ratios: np.ndarray, name: str) -> DataFrame:
     """Add column ``name``: the highest mean log ratio over the text's passages."""
     table = docs.sparkSession.sparkContext.broadcast(ratios)
@@ -138,16 +154,7 @@ def add_peak(docs: DataFrame, ratios: np.ndarray, name: str) -> DataFrame:
     def peak(texts: pd.Series) -> pd.Series:
         out = np.full(len(texts), -np.inf)
         for owner, gram in grams(texts.tolist(), PASSAGE - 1):
-            ratio = np.r_[table.value[slot_of(gram)].astype(np.float64), np.zeros(PASSAGE)]
-            total = np.cumsum(ratio)
-            mean = (total[PASSAGE - 1:-1] - np.r_[0, total[:-PASSAGE - 1]]) / PASSAGE
-            # a passage ends with its text
-            mean = mean[:len(owner)]
-            starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-            ends = np.r_[starts[1:], len(owner)]
-            whole = np.arange(len(owner)) + PASSAGE <= np.repeat(ends, ends - starts)
-            whole[starts] = True
-            np.maximum.at(out, owner[starts], np.maximum.reduceat(np.where(whole, mean, -np.inf), starts))
+            raise_to_peaks(out, owner, table.value[slot_of(gram)].astype(np.float64))
         return pd.Series(out)
 
     return docs.withColumn(name, peak("text"))

@@ -369,6 +369,18 @@ def test_held_out_labels_do_not_matter(spark, small_root):
     assert scores[0] == scores[1]
 
 
+def test_short_texts_are_scored_without_their_neighbours(spark):
+    # made-up texts; the short ones stand before texts of both classes
+    long = ["you vile rotten fool, be gone", "the river was calm this morning"]
+    texts = [t for i in range(400) for t in (("vile", "calm", "", None, " ")[i % 5], long[i // 5 % 2])]
+    labels = spark.createDataFrame([(i, int("vile" in (t or ""))) for i, t in enumerate(texts)], "doc_id long, toxic int")
+    scores = defaultdict(set)
+    for r in toxicity.score_toxicity(documents(spark, texts).coalesce(1), labels).collect():
+        scores[(texts[r.doc_id] or "").strip()].add(r.score)
+    assert all(len(s) == 1 for s in scores.values()), scores
+    assert min(scores["vile"]) > 0.5 > max(scores["calm"])
+
+
 # ---- secrets ------------------------------------------------------------------------
 
 def plain_spans(text):

@@ -22,8 +22,8 @@ from hydromart.llm.common import free_name, saved
 ORDER, PASSAGE = 4, 12
 #: Absolute discount of the class counts.
 DISCOUNT = 0.75
-#: Slots of the table of log ratios that the scoring tasks get (8 MB).
-SLOTS = 1 << 21
+#: Characters that are scored together, with the log ratios of the grams in them.
+CHUNK = 1 << 24
 #: Labelled rows that the labels may give at most; those of the smallest hash are taken.
 LABELLED = 200_000
 #: Characters handled at once; longer texts are read in parts that overlap.
@@ -65,11 +65,6 @@ def grams(texts: list[str | None], overlap: int) -> Iterator[tuple[np.ndarray, n
         yield joined(group)
 
 
-def slot_of(gram: np.ndarray) -> np.ndarray:
-    h = gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return ((h ^ (h >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - 21)).astype(np.int64)
-
-
 def gram_counts(docs: DataFrame) -> DataFrame:
     """``gram, toxic, ordinary`` counts over ``text, label``; unlabelled texts give zeros."""
 
@@ -96,11 +91,8 @@ def gram_counts(docs: DataFrame) -> DataFrame:
             .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
 
 
-def log_ratios(counts: DataFrame) -> np.ndarray:
-    """The table of log-likelihood ratios by slot; 0 for grams that no text has.
-
-    Grams that share a slot share the mean of their ratios, weighted by count.
-    """
+def log_ratios(counts: DataFrame) -> DataFrame:
+    """``gram, ratio``: the log-likelihood ratio of every gram that a text has, labelled or not."""
     counts = saved(counts, "gram-counts").withColumns({
         "history": F.shiftrightunsigned("gram", 16),
         "ending": F.col("gram").bitwiseAND((1 << 48) - 1),
@@ -116,18 +108,8 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
         kept = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{c}_kinds") * shared
         return F.when(F.col(f"{c}_all") > 0, kept / F.col(f"{c}_all")).otherwise(shared)
 
-    @F.pandas_udf("long")
-    def slot(gram: pd.Series) -> pd.Series:
-        return pd.Series(slot_of(gram.to_numpy()))
-
-    weight = F.col("toxic") + F.col("ordinary")
-    found = (counts.where(weight > 0).join(histories, "history").join(endings, "ending").join(middles, "middle")
-             .groupBy(slot("gram").alias("slot"))
-             .agg((F.sum(F.log(likelihood("toxic") / likelihood("ordinary")) * weight) / F.sum(weight)).alias("ratio"))
-             .toPandas())
-    out = np.zeros(SLOTS, np.float32)
-    out[found["slot"]] = found["ratio"]
-    return out
+    return saved(counts.join(histories, "history").join(endings, "ending").join(middles, "middle")
+                 .select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio")), "gram-ratios")
 
 
 def raise_to_peaks(out: np.ndarray, owner: np.ndarray, ratio: np.ndarray) -> None:
@@ -146,18 +128,34 @@ def raise_to_peaks(out: np.ndarray, owner: np.ndarray, ratio: np.ndarray) -> Non
     np.maximum.at(out, owner[starts], mean)
 
 
-def add_peak(docs: DataFrame, ratios: np.ndarray, name: str) -> DataFrame:
-    """Add column ``name``: the highest mean log ratio over the text's passages."""
-    table = docs.sparkSession.sparkContext.broadcast(ratios)
+def add_peak(docs: DataFrame, ratios: DataFrame, name: str) -> DataFrame:
+    """Add column ``name``: the highest mean log ratio over the text's passages.
+
+    ``ratios`` can be larger than a task's memory: texts are dealt into chunks, and each
+    chunk gets the ratios of its own grams.  Chunks follow from the rows' content, so a
+    repeated task finds the same texts in them.
+    """
+    chunk = free_name(docs, "chunk")
+    chars = docs.select(F.sum(F.length("text"))).first()[0] or 0
+    dealt = docs.withColumn(chunk, F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + chars // CHUNK)))
+
+    def distinct(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        found = np.zeros(0, np.int64)
+        for _, gram in grams(rows["text"].to_pylist(), 0):
+            found = pd.unique(np.r_[found, pd.unique(gram)])
+        return pa.table({"part": pa.array(np.full(len(found), key[0].as_py())), "gram": pa.array(found)})
 
-    @F.pandas_udf("double")
-    def peak(texts: pd.Series) -> pd.Series:
-        out = np.full(len(texts), -np.inf)
-        for owner, gram in grams(texts.tolist(), PASSAGE - 1):
-            raise_to_peaks(out, owner, table.value[slot_of(gram)].astype(np.float64))
-        return pd.Series(out)
+    def peaks(rows: pa.Table, known: pa.Table) -> pa.Table:
+        places, ratio = pd.Index(known["gram"].to_numpy()), known["ratio"].to_numpy()
+        out = np.full(rows.num_rows, -np.inf)
+        for owner, gram in grams(rows["text"].to_pylist(), PASSAGE - 1):
+            raise_to_peaks(out, owner, ratio[places.get_indexer(gram)])
+        return rows.drop_columns([chunk]).append_column(name, pa.array(out))
 
-    return docs.withColumn(name, peak("text"))
+    used = (dealt.groupBy(chunk).applyInArrow(distinct, "part long, gram long").join(ratios, "gram", "left")
+            .select("part", "gram", F.coalesce("ratio", F.lit(0.0)).alias("ratio")))
+    schema = docs.withColumn(name, F.lit(0.0)).schema
+    return dealt.groupBy(chunk).cogroup(used.groupBy("part")).applyInArrow(peaks, schema)
 
 
 def fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -197,7 +195,7 @@ def add_score(docs: DataFrame, labels: DataFrame, name: str, labelled: int = LAB
     fit = texts.join(F.broadcast(known.where("fit")), "doc_id", "left")
     ratios = log_ratios(gram_counts(fit))
     rest = add_peak(texts.join(F.broadcast(known.where("not fit")), "doc_id"), ratios, "peak")
-    rest = rest.select("peak", "label").toPandas()
+    rest = rest.select("peak", "label").toPandas().sort_values(["peak", "label"])
     slope, start = fit_line(rest["peak"].to_numpy(), rest["label"].to_numpy())
     return add_peak(docs, ratios, name).withColumn(
         name, 1 / (1 + F.exp(-(F.col(name) * float(slope) + float(start)))))

@@ -381,6 +381,30 @@ def test_short_texts_are_scored_without_their_neighbours(spark):
     assert min(scores["vile"]) > 0.5 > max(scores["calm"])
 
 
+def test_every_gram_has_its_own_ratio(spark, monkeypatch):
+    # made-up texts: two labelled ones, and others whose grams only the histories connect with them
+    texts = ["vile vile fool", "a calm river, a calm day", "vilest calmer riverbed", "unseen words", None]
+    kinds = [1, 0, None, None, None]
+    monkeypatch.setattr(toxicity, "CHUNK", 20, raising=False)
+    docs = documents(spark, texts)
+    labelled = docs.join(spark.createDataFrame(list(enumerate(kinds)), "doc_id long, label int"), "doc_id")
+    found = toxicity.add_peak(docs, toxicity.log_ratios(toxicity.gram_counts(labelled)), "peak").collect()
+
+    split = [[t[i:i + 4] for i in range(len(t) - 3)] for t in (f"   {t or ''} " for t in texts)]
+    every = {g for gs in split for g in gs}
+    counts = {k: Counter(g for gs, kind in zip(split, kinds) if kind == k for g in gs) for k in (0, 1)}
+
+    def likelihood(g, k):
+        shared = sum(x[1:] == g[1:] for x in every) / sum(x[1:3] == g[1:3] for x in every)
+        same = [n for x, n in counts[k].items() if x[:3] == g[:3]]
+        return (max(counts[k][g] - 0.75, 0) + 0.75 * len(same) * shared) / sum(same) if same else shared
+
+    for r in found:
+        ratio = [math.log(likelihood(g, 1) / likelihood(g, 0)) for g in split[r.doc_id]]
+        n = min(12, len(ratio))
+        assert r.peak == pytest.approx(max(sum(ratio[i:i + n]) / n for i in range(len(ratio) - n + 1)), abs=1e-6)
+
+
 # ---- secrets ------------------------------------------------------------------------
 
 def plain_spans(text):

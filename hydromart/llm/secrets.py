@@ -51,6 +51,21 @@ def novelty(candidate: str, around: str) -> float:
     return (len(press.compress(candidate.encode())) - len(press.compress(b""))) / len(candidate)
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around a candidate, with blanks for its further copies, also those cut at the border.
+
+    Without them a credential that stands twice would look known.  In ``name=value`` the
+    value counts by itself.
+    """
+    found = text[start:end]
+    reach = AROUND + len(found)
+    before, after = text[max(0, start - reach):start], text[end:end + reach]
+    for part in (found, *found.split("=")):
+        if len(part) >= 16:
+            before, after = (side.replace(part, " " * len(part)) for side in (before, after))
+    return f"{before[-AROUND:]} {after[:AROUND]}"
+
+
 def novel_spans(text: str, base: list[Span]) -> list[Span]:
     """Incompressible strings shortly after a sensitive word, outside the base spans."""
     starts, ends = [b[0] for b in base], [0, *accumulate((b[2] for b in base), max)]
@@ -62,8 +77,7 @@ def novel_spans(text: str, base: list[Span]) -> list[Span]:
             if (len(set(found)) < 10 or not re.search(r"[0-9]", found) or not re.search(r"[A-Za-z]", found)
                     or ends[bisect_left(starts, done)] > start):
                 continue
-            around = f"{text[max(0, start - AROUND):start]} {text[done:done + AROUND]}"
-            if novelty(found, around) >= NOVELTY:
+            if novelty(found, surroundings(text, start, done)) >= NOVELTY:
                 out.append((start, 3, done, "novel"))
     return out
 

@@ -429,9 +429,10 @@ def test_new_strings_near_sensitive_words(spark):
     # made-up credentials and harmless strings of the same shape
     key = base64.b64encode(hashlib.sha256(b"made up").digest()).decode()[:40]
     texts = [f"Authorization: Bearer {key} and more", f"auth uses {uuid.UUID(int=0)}", f"a plain {key} without context",
-             "the access key is application_configuration_2024", f"bearer {key}; bearer {key}"]
+             "the access key is application_configuration_2024", f"bearer {key}; bearer {key}",
+             f"bearer {key} {'. ' * 245}{key}", f"bearer old={key}; bearer new={key}"]
     found = [r.n_novel for r in secrets.find_secrets(documents(spark, texts)).orderBy("doc_id").collect()]
-    assert found[:4] == [1, 0, 0, 0]
+    assert found == [1, 0, 0, 0, 2, 1, 2]
 
 
 def test_long_texts_of_sensitive_words_are_scanned_once():

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydromart.llm import chat, dedup, mixing, packing, secrets, sharding, simhash, toxicity, vectors, warc
+from hydromart.llm import (chat, dedup, hard_negatives, mixing, packing, repair, secrets, sharding, simhash, token_counts,
+                           toxicity, vectors, warc)
 from hydromart.session import fresh_folder
 
 
@@ -85,3 +86,30 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds something that looks like a secret."""
     return secrets.find_secrets(table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """The tokens of every document, and whether they exceed one training sequence."""
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), default_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of five positives of every vector whose id is divisible by 50."""
+    rows = hard_negatives.labelled_vectors(vectors)
+    return hard_negatives.mine(rows, rows.where("vec_id % 50 = 0"), positives=5, negatives=3)
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every id in ``conversations``, its turns as a digest.
+
+    An id without turns has no faults and an empty repair.
+    """
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    found = repair.repair_conversations(turns).withColumn("repaired_sha256", F.sha2(written, 256)).drop("turns")
+    asked = conversations.select(F.col("conv_id").cast("long").alias("asked")).distinct()
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return asked.join(found, F.col("asked").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("asked").alias("conv_id"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))

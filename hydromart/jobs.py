@@ -448,15 +448,22 @@ def install_source(spark: SparkSession, root: str) -> DataFrame:
     from hydromart.plans import refresh
     s = Snapshot(spark, root)
     wh = _new_warehouse(spark, "install")
-    built = refresh.build_warehouse_tables({t: s.table(t) for t in refresh.SNAPSHOT_TABLES})
-    staged = {t: wh.stage(built[t], t, "install") for t in WAREHOUSE_TABLES}
-    wh.publish(staged, DATA_SOURCE_ID)
     job = feeds.job_ids(feeds.export_logs(s.log_file)).orderBy(
         "job_time", "log_id", ascending=False).select("job_id").limit(1).collect()
-    wh.record_last_load(DATA_SOURCE_ID, job[0]["job_id"] if job else None)
+    refresh.install(wh, {t: s.table(t) for t in refresh.SNAPSHOT_TABLES}, job[0]["job_id"] if job else None)
     return wh.live_counts(WAREHOUSE_TABLES, DATA_SOURCE_ID)
 
 
+#: Tables that land beside the monitoring data and have no declared schema.
+UNDECLARED_TABLES = ("customer", "orders", "lineitem", "events", "documents", "embeddings", "conversations")
+
+
+def load_undeclared_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the listed tables with the schema they arrive with; their columns, types and nulls."""
+    from hydromart.plans.refresh import load_undeclared
+    return load_undeclared(_new_warehouse(spark, "landed"), root, UNDECLARED_TABLES)
+
+
 def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """One whole refresh into a fresh warehouse; per table the rows and whether published."""
     from hydromart.plans.refresh import run_refresh

@@ -7,6 +7,9 @@ catalog its session has, and a change that was not written whole never happened.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -30,6 +33,10 @@ class Pointers:
     def current(self) -> dict[str, str]:
         return {r["name"]: r["path"] for r in self._log()}
 
+    def changes(self) -> list[dict[str, str]]:
+        """The names and folders of each change, oldest first."""
+        return [{r["name"]: r["path"] for r in rows} for _, rows in groupby(self._log(), itemgetter("version"))]
+
     def change(self, paths: dict[str, str]) -> None:
         version = max((r["version"] for r in self._log()), default=0) + 1
         rows = [(version, name, path) for name, path in paths.items()]

@@ -14,6 +14,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from hydromart.model import (DATA_SOURCE_ID, FOREIGN_KEYS, SNAPSHOT_SCHEMAS, SNA
 from hydromart.operators import feeds, quality, summaries, transforms
 from hydromart.operators.versions import current_activities, current_results
 from hydromart.plans.warehouse import Warehouse
-from hydromart.sources.snapshot import read_table
+from hydromart.sources.snapshot import read_table, table_path
 
 STEPS = ("detect", "load", "analyze_staging", "quarantine", "transform", "summarise", "check_integrity",
          "analyze_warehouse", "validate", "publish", "record_load", "mark_processed")
@@ -49,7 +50,7 @@ class RefreshConfig:
     source_id: int = DATA_SOURCE_ID
     tables: tuple[str, ...] = SNAPSHOT_TABLES
     keys: tuple = FOREIGN_KEYS
-    # (table_name, min_rows, max_rows, max_abs_change, max_pct_change); None = defaults.
+    # (table_name, min_rows, max_rows, max_abs_change, max_pct_change); None: any count passes.
     rules: list[tuple] | None = None
     stop_after: str | None = None
     fail_publish_on: str | None = None
@@ -168,12 +169,55 @@ def staged_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _rules(spark: SparkSession, config: RefreshConfig, tables) -> DataFrame:
-    if config.rules is None:
-        return quality.default_rules(spark, list(tables))
+def install(warehouse: Warehouse, src: dict[str, DataFrame], job_id: str | None,
+            source_id: int = DATA_SOURCE_ID) -> None:
+    """Build the warehouse tables of one source from ``src``, publish them and record the load."""
+    built = build_warehouse_tables(src, source_id)
+    run_id = f"install-{uuid.uuid4().hex[:12]}"
+    staged = dict(zip(WAREHOUSE_TABLES, run_concurrently(
+        [lambda t=t: warehouse.stage(built[t], t, run_id) for t in WAREHOUSE_TABLES])))
+    warehouse.publish(staged, source_id)
+    warehouse.record_last_load(source_id, job_id)
+
+
+def rollback_report(warehouse: Warehouse, source_id: int = DATA_SOURCE_ID) -> DataFrame:
+    """Take back the last load of a source: per table the rows it had and those live again."""
+    # counted before the switch: a lazy count would see the tables as they are afterwards
+    replaced = warehouse.spark.createDataFrame(
+        [(r["table_name"], r["live_rows"]) for r in warehouse.live_counts(WAREHOUSE_TABLES, source_id).collect()],
+        "table_name string, replaced_rows bigint")
+    warehouse.rollback(source_id)
+    live = warehouse.live_counts(WAREHOUSE_TABLES, source_id).select("table_name", "live_rows")
+    return replaced.join(live, "table_name")
+
+
+def load_undeclared(warehouse: Warehouse, snapshot_root: str, tables: tuple[str, ...]) -> DataFrame:
+    """Load snapshot tables that have no declared schema, as they arrive.
+
+    A listed table that is missing fails the load before anything is replaced.  Returns
+    ``table_name, column_name, position, data_type, row_count, null_count``, one row per
+    column, also for tables without rows.
+    """
+    spark = warehouse.spark
+    warehouse.load_landed({t: spark.read.parquet(table_path(snapshot_root, t)) for t in tables})
+    reports = []
+    for t in tables:
+        df = spark.table(warehouse.landed(t))
+        filled = [F.count(F.col(f"`{f.name.replace('`', '``')}`")) for f in df.schema]
+        rows = df.agg(F.count("*").alias("row_count"), F.array(*filled).alias("filled"))
+        columns = F.array(*(F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type"))
+                            for f in df.schema))
+        reports.append(rows.select("row_count", "filled", F.posexplode(columns)).select(
+            F.lit(t).alias("table_name"), F.col("col.name").alias("column_name"), (F.col("pos") + 1).alias("position"),
+            F.col("col.type").alias("data_type"), "row_count",
+            (F.col("row_count") - F.col("filled")[F.col("pos")]).alias("null_count")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _rules(spark: SparkSession, config: RefreshConfig) -> DataFrame:
     schema = ("table_name string, min_rows bigint, max_rows bigint, max_abs_change bigint, "
               "max_pct_change decimal(9,4)")
-    return spark.createDataFrame(config.rules, schema)
+    return spark.createDataFrame(config.rules or [], schema)
 
 
 def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
@@ -256,8 +300,7 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     loaded = [t for t in entity if warehouse.partition_location(t, config.source_id)]
     old = warehouse.live_counts(loaded, config.source_id).select(
         "table_name", F.col("live_rows").alias("rows")) if loaded else None
-    checks = quality.validate_counts(staged_counts(entity), old,
-                                     _rules(spark, config, entity))
+    checks = quality.validate_counts(staged_counts(entity), old, _rules(spark, config))
     failed = checks.where("NOT passed").count()
     if failed:
         done("validate", f"{failed} rules failed")

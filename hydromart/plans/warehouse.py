@@ -53,6 +53,8 @@ class Warehouse:
             kind, table, *source = name.split("/")
             if kind == "state":
                 self._point_state(table, path)
+            elif kind == "landed":
+                self._point_landed(table, path)
             else:
                 self._ensure_live(table, path)
                 self._point(table, int(source[0]), path)
@@ -118,9 +120,11 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {name}")
 
     def publish(self, staged: Mapping[str, str], source_id: int = DATA_SOURCE_ID,
-                fail_on: str | None = None) -> None:
+                fail_on: str | None = None, states: Mapping[str, str] | None = None) -> None:
         """Swap each table's partition of ``source_id`` to its staged folder.
 
+        ``states`` names folders of state tables that are switched in the same change.
+
         All old locations are recorded first; if any swap fails, every table that was
         begun is pointed back, so readers end with the old data everywhere.
         ``fail_on`` names a table whose swap is made to fail, to exercise the restore.
@@ -134,12 +138,57 @@ class Warehouse:
                 if table == fail_on:
                     raise RuntimeError(f"publish of {table} failed")
                 self._point(table, source_id, path)
-            self.pointers.change({f"live/{t}/{source_id}": path for t, path in staged.items()})
+            self.pointers.change({f"live/{t}/{source_id}": path for t, path in staged.items()}
+                                 | {f"state/{name}": path for name, path in (states or {}).items()})
         except Exception:
             for table in begun:
                 if self.exists(self.live(table)):
                     self._point(table, source_id, previous[table])
             raise
+        for name, path in (states or {}).items():
+            self._point_state(name, path)
+
+    def _loads(self, source_id: int) -> list[tuple[dict[str, str], str | None]]:
+        """The loads of a source that are not taken back, newest last.
+
+        Each has the folders of its tables and that of the load records of its time.  A
+        publish always has new folders, so a change to those of an earlier load is a
+        rollback, and what came after that load is taken back.
+        """
+        loads: list[tuple[dict[str, str], str | None]] = []
+        for change in self.pointers.changes():
+            names = {tuple(name.split("/")): path for name, path in change.items()}
+            tables = {n[1]: path for n, path in names.items() if n[0] == "live" and n[2] == str(source_id)}
+            if tables:
+                tables = (loads[-1][0] if loads else {}) | tables
+                known = [earlier for earlier, _ in loads]
+                if tables in known:
+                    del loads[known.index(tables) + 1:]
+                else:
+                    loads.append((tables, loads[-1][1] if loads else None))
+            if loads and ("state", "last_load") in names:
+                loads[-1] = loads[-1][0], names["state", "last_load"]
+        return loads
+
+    def rollback(self, source_id: int = DATA_SOURCE_ID) -> None:
+        """Make the previous load of ``source_id`` live again, after a bad export.
+
+        All its tables and its last-load record go back in one change; other sources stay
+        as they are.  Only what the warehouse's folder records is needed, so this works in
+        any later session.  Fails, and changes nothing, where no earlier load is left or
+        where it lacked one of the tables.
+        """
+        loads = self._loads(source_id)
+        if len(loads) < 2 or loads[-2][0].keys() != loads[-1][0].keys():
+            raise LookupError(f"source {source_id} has no earlier load to go back to")
+        tables, records = loads[-2]
+        states = {}
+        if (now := self.read_state("last_load")) is not None:
+            before = now.where("false") if records is None else self.spark.read.schema(now.schema).parquet(records)
+            states["last_load"] = self.new_folder("state", "last_load")
+            (now.where(F.col("data_source_id") != source_id)
+             .unionByName(before.where(F.col("data_source_id") == source_id)).write.parquet(states["last_load"]))
+        self.publish(tables, source_id, states=states)
 
     def live_counts(self, tables, source_id: int = DATA_SOURCE_ID) -> DataFrame:
         """``(table_name, data_source_id, live_rows)`` for the given tables."""
@@ -158,6 +207,28 @@ class Warehouse:
         return out.select("table_name", F.lit(source_id).cast("int").alias("data_source_id"),
                           F.col("live_rows").cast("bigint"))
 
+    # --- tables that arrive with their own schema --------------------------------------
+
+    def landed(self, table: str) -> str:
+        return f"{self.database}.landed_{table}"
+
+    def _point_landed(self, table: str, path: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.landed(table)}")
+        self.spark.catalog.createTable(self.landed(table), path, "parquet", self.spark.read.parquet(path).schema)
+
+    def load_landed(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows and the schema of each landed table, all in one change.
+
+        Nothing is switched before every table is written, so a load that fails leaves
+        them all as they were.
+        """
+        paths = {name: self.new_folder("landed", name) for name in tables}
+        for name, df in tables.items():
+            df.write.parquet(paths[name])
+        self.pointers.change({f"landed/{name}": path for name, path in paths.items()})
+        for name, path in paths.items():
+            self._point_landed(name, path)
+
     # --- versioned state tables -----------------------------------------------------
 
     def read_state(self, name: str) -> DataFrame | None:

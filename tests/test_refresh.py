@@ -217,3 +217,19 @@ def test_failing_table_is_restored_too(spark, warehouse):
     with pytest.raises(RuntimeError):
         warehouse.publish(new, fail_on="activity")
     assert all(spark.table(warehouse.live(t)).first().k == 1 for t in old)
+
+
+def test_any_row_counts_pass_without_rules(spark, clean_snapshot, warehouse):
+    smaller = tempfile.mkdtemp(prefix="snapshot-")
+    for path in os.listdir(clean_snapshot):
+        table = spark.read.parquet(os.path.join(clean_snapshot, path))
+        kept = table.where("false") if path == "activity_metric.parquet" else table
+        kept.write.parquet(os.path.join(smaller, path))
+    load = warehouse.stage(spark.createDataFrame([(1,)], "mloc_uid long"), "station", "small")
+    warehouse.publish({"station": load})  # one station so far, so the next load grows by far more than a tenth
+    report = {r.table_name: r for r in run_refresh(spark, smaller, warehouse).collect()}
+    assert all(r.published for r in report.values()) and report["activity_metric"].row_count == 0
+
+    limits = RefreshConfig(rules=[("activity_metric", 1, None, None, None)])
+    fresh = Warehouse(spark, warehouse.root + "/ruled")
+    assert not any(r.published for r in run_refresh(spark, smaller, fresh, limits).collect())

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import SPACE, free_name, number_of, numbered, row_ids, running_offsets, saved
+from hydromart.llm.common import free_name, number_of, numbered, row_ids, running_offsets, saved
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -37,8 +37,7 @@ class Mix:
 
 def word_count(text: str) -> Column:
     """Number of words; a null text has none."""
-    trimmed = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), f"^{SPACE}|{SPACE}$", "")
-    return F.when(trimmed == "", 0).otherwise(F.regexp_count(trimmed, F.lit(SPACE)) + 1).cast("long")
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD.pattern)).cast("long")
 
 
 def targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:

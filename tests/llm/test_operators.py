@@ -246,6 +246,12 @@ def test_mix_meets_its_targets(spark, odd_root, odd_docs):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, queries.mix_by_weight(spark, odd_root).collect()))
 
 
+def test_long_runs_of_blanks_are_counted_once(spark):
+    texts = ["a" + " " * 1_000_000 + "b\tc ", " \n", "", None, "\xa0 x"]
+    counts = documents(spark, texts).select("doc_id", mixing.word_count("text").alias("n")).orderBy("doc_id")
+    assert [r.n for r in counts.collect()] == [3, 0, 0, 0, 2]
+
+
 def test_excess_is_shared_again():
     assert mixing.targets([10, 100, 100], [5, 2, 1], 150, 2) == [20, pytest.approx(260 / 3), pytest.approx(130 / 3)]
 

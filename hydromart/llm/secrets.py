@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from importlib import import_module
 from itertools import accumulate
 
 import pyarrow as pa
@@ -25,12 +28,20 @@ IDENTIFIERS = ("username password passwd secret token api_key access_key private
                "return import export default public static string boolean integer timestamp created_at updated_at "
                "abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 01234567890123456789 xxxxxxxxxxxxxxxx "
                "0000000000000000 ----------------")
+#: Modules whose names and documentation give the words that identifiers are made of.
+CODE = ("argparse", "ast", "asyncio", "calendar", "configparser", "email.message", "http.client", "http.cookies", "inspect",
+        "logging", "os", "socket", "ssl", "string", "subprocess", "threading", "typing", "unittest", "urllib.request", "zipfile")
+#: One word of a name such as ``userName`` or ``USER_name``, or what stands between words.
+WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+|[^A-Za-z0-9]+")
 #: How far before a candidate a sensitive word may stand, and how much text around it primes.
 REACH, AROUND = 64, 512
 #: The next string worth measuring, if it begins within reach.
 CANDIDATE = re.compile(rf"(?s).{{0,{REACH}}}?([A-Za-z0-9+/_=-]{{16,}})")
 #: Compressed bytes per byte from which a string counts as new, beyond the frame's own.
-NOVELTY = 0.7
+NOVELTY = 0.95
+#: Characters measured at once.  In longer strings the compressor also packs single
+#: characters, and a random key of few different ones would look known.
+SLICE = 48
 
 Span = tuple[int, int, int, str]
 
@@ -42,13 +53,28 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found + [(m.start(), 2, m.end(), "hex") for m in HEX.finditer(text)])
 
 
+@cache
+def dictionary() -> str:
+    """Words that names in code are made of, and the common identifiers, which count most."""
+    words = {w.lower() for module in CODE for name, value in vars(import_module(module)).items()
+             for w in WORD.findall(f"{name} {inspect.getdoc(value) or ''}") if w.isalpha() and len(w) > 3}
+    return f"{' '.join(sorted(words))} {IDENTIFIERS}"
+
+
 def novelty(candidate: str, around: str) -> float:
-    """Marginal compressed bytes per byte, given identifiers and the surrounding text."""
+    """Marginal compressed bytes per byte, given identifiers and the surrounding text.
+
+    A name is measured as it stands and as lower-case words; the smaller size counts.
+    """
     import zstandard
 
-    primed = zstandard.ZstdCompressionDict(f"{IDENTIFIERS} {around}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    primed = zstandard.ZstdCompressionDict(f"{dictionary()} {around}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=3, dict_data=primed, write_content_size=False, write_checksum=False)
-    return (len(press.compress(candidate.encode())) - len(press.compress(b""))) / len(candidate)
+    size = lambda text: len(press.compress(text.encode())) - frame
+    frame = len(press.compress(b""))
+    parts = [candidate[i:i + SLICE] for i in range(0, len(candidate), SLICE)]
+    as_words = [" ".join(w.lower() for w in WORD.findall(part) if w not in "_-/") for part in parts]
+    return sum(min(size(part), size(words)) for part, words in zip(parts, as_words)) / len(candidate)
 
 
 def surroundings(text: str, start: int, end: int) -> str:
@@ -74,10 +100,7 @@ def novel_spans(text: str, base: list[Span]) -> list[Span]:
         done = max(word.end(), done)
         while (m := CANDIDATE.match(text, done)) and m.start(1) <= word.end() + REACH:
             found, (start, done) = m[1], m.span(1)
-            if (len(set(found)) < 10 or not re.search(r"[0-9]", found) or not re.search(r"[A-Za-z]", found)
-                    or ends[bisect_left(starts, done)] > start):
-                continue
-            if novelty(found, surroundings(text, start, done)) >= NOVELTY:
+            if ends[bisect_left(starts, done)] <= start and novelty(found, surroundings(text, start, done)) >= NOVELTY:
                 out.append((start, 3, done, "novel"))
     return out
 
@@ -91,7 +114,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists ``kind:start:end`` in code points by start; ``base_sha256`` is the
     digest of the same list without the ``novel`` ones.  A null text counts as empty.
-    Strings of letters only, or of few different characters, are names and not measured.
+    Every string of 16 characters or more shortly after a sensitive word is measured;
+    only what compresses, such as a name made of known words, is left out.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

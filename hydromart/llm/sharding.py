@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydromart.llm.common import saved
+from hydromart.llm.common import free_name, numbered, saved
 
 #: Low bits of a key that tell apart rows of equal text; the bits above come from the text.
 ROW_BITS = 20
@@ -101,15 +101,19 @@ def shard_documents(docs: DataFrame, shards: int = 16, text: str = "text") -> Da
     Adds ``size`` (UTF-8 bytes of the text plus 1; a null text counts as none), ``shard``
     (from 0) and ``slot`` (gapless from 0 in its shard).  Splitters are exact to 0.1% of a
     shard or to one row, whichever is more; equal texts stay in one shard where that
-    moves a splitter by no more than 1% of a shard.  Rows that agree in every column
-    share a key and are not told apart.  An empty table gives an empty result; extra
-    columns are kept, but must not be called like the added ones.
+    moves a splitter by no more than 1% of a shard.  Rows are numbered first, so rows that
+    agree in every column spread as well.  An empty table gives an empty result.  Extra
+    columns are kept; one that is called like an added one is an error.
     """
-    spark = docs.sparkSession
+    taken = {"size", "shard", "slot"} & {c.lower() for c in docs.columns}
+    if taken:
+        raise ValueError(f"columns called like those to add: {', '.join(sorted(taken))}")
+    spark, columns = docs.sparkSession, docs.columns
+    row, by_key, at_part = (free_name(docs, n) for n in ("row_number", "sort_key", "part_of_shard"))
+    docs = numbered(docs, row)
     sized = docs.withColumns({"size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1,
-                              "_key": sort_key(docs, text),
-                              "_tie": F.xxhash64(*[docs[c] for c in docs.columns if c != text])})
-    keys = saved(sized.select("_key", "size"), "shard-keys")
+                              by_key: sort_key(docs, text)})
+    keys = saved(sized.select(by_key, "size"), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     # more splitters than shards: parts of a shard are sorted by different tasks
     parts = shards * max(1, -(-2 * int(spark.conf.get("spark.sql.shuffle.partitions")) // shards))
@@ -127,7 +131,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, text: str = "text") -> Da
         return pd.DataFrame({"part": part.astype("int32"), "shard": (part // per).astype("int32"),
                              "before": first[part] - first[part // per * per]})
 
-    w = Window.partitionBy("_at.part").orderBy("_key", "_tie")
-    return (sized.withColumn("_at", place("_key")).withColumn("_n", F.row_number().over(w))
-            .withColumns({"shard": F.col("_at.shard"), "slot": F.col("_at.before") + F.col("_n") - 1})
-            .drop("_key", "_tie", "_at", "_n"))
+    w = Window.partitionBy(f"{at_part}.part").orderBy(by_key, row)
+    return (sized.withColumn(at_part, place(by_key))
+            .withColumns({"shard": F.col(f"{at_part}.shard"),
+                          "slot": F.col(f"{at_part}.before") + F.row_number().over(w) - 1})
+            .select(*columns, "size", "shard", "slot"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from hydromart.llm.common import saved
 
-#: Characters of payload in one chunk.
-CHUNK = 1 << 16
+#: Bytes of payload in one chunk (up to three more, so that no character is cut), and in one batch of chunks.
+CHUNK, BATCH = 1 << 16, 1 << 24
 LINE = "\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -28,33 +29,34 @@ def chunk_table(pages: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """``record, number, last, id, uri, data, bytes, digest`` for ``pages`` (``id, uri, payload``).
 
     ``bytes`` and ``digest`` (SHA-1, base32) cover the payload up to the end of the chunk,
-    so the last chunk holds those of the whole.  A null payload is one empty chunk.
+    so the last chunk holds those of the whole.  A null payload is one empty chunk.  Each
+    payload is read once, from start to end.
     """
-    payload = F.coalesce("payload", F.lit(""))
-    rows = (pages.select(F.monotonically_increasing_id().alias("record"), F.col("id").cast("long"), "uri",
-                         payload.alias("payload"))
-            .withColumn("count", F.greatest(F.ceil(F.length("payload") / chunk), F.lit(1)).cast("int"))
-            .select("*", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("number"))
-            .select("record", "number", (F.col("number") + 1 == F.col("count")).alias("last"), "id", "uri",
-                    F.substr("payload", F.col("number") * chunk + 1, F.lit(chunk)).alias("data")))
-
-    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest, size = hashlib.sha1(), 0
+    rows = pages.select(F.monotonically_increasing_id().alias("record"), F.col("id").cast("long"), "uri",
+                        F.coalesce("payload", F.lit("")).cast("binary").alias("payload"))
+
+    def cut(record: int, page: int | None, uri: str | None, payload: pa.Buffer) -> Iterator[tuple]:
+        view, digest, start, number = memoryview(payload), hashlib.sha1(), 0, 0
+        while number == 0 or start < len(view):
+            end = min(start + chunk, len(view))
+            while end < len(view) and view[end] & 0xC0 == 0x80:  # inside a character
+                end += 1
+            digest.update(view[start:end])
+            yield (record, number, end == len(view), page, uri, str(view[start:end], "utf-8"), end,
+                   base64.b32encode(digest.digest()).decode())
+            start, number = end, number + 1
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sizes, digests = [], []
-            for number, data in zip(b.column(1).to_pylist(), b.column(5)):
-                raw = data.as_py().encode()
-                if number == 0:
-                    digest, size = hashlib.sha1(), 0
-                digest.update(raw)
-                size += len(raw)
-                sizes.append(size)
-                digests.append(base64.b32encode(digest.digest()).decode())
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
-                                             names=[*b.schema.names, "bytes", "digest"])
-
-    schema = rows.withColumns({"bytes": F.lit(0).cast("long"), "digest": F.lit("")}).schema
-    return rows.mapInArrow(carry, schema)
+            keys = zip(*(b.column(i).to_pylist() for i in range(3)))
+            parts = (part for key, payload in zip(keys, b.column(3)) for part in cut(*key, payload.as_buffer()))
+            while some := list(islice(parts, max(1, BATCH // chunk))):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types)], names=names)
+
+    names = ["record", "number", "last", "id", "uri", "data", "bytes", "digest"]
+    types = [pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
+    return rows.mapInArrow(chunks, "record long, number int, last boolean, id long, uri string, data string, "
+                                   "bytes long, digest string")
 
 
 def field(name: str, value: Column) -> Column:

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import uuid
 import zlib
 from collections import Counter, defaultdict
@@ -58,6 +59,19 @@ def test_one_text_of_a_third_of_the_rows_is_spread(spark):
     assert len(rows) == 8 and all(abs(r.b - mean) < 0.02 * mean for r in rows)
 
 
+def test_rows_equal_in_every_column_are_spread(spark):
+    same = [(7, "same text", 1)] * 1000 + [(i, f"text number {i}", 1) for i in range(2000)]
+    rows = sharding.shard_documents(spark.createDataFrame(same, "doc_id long, text string, Key int"), 8)
+    shards = defaultdict(list)
+    for r in rows.collect():
+        shards[r.shard].append((r["size"], r.slot))
+    mean = sum(n for s in shards.values() for n, _ in s) / 8
+    assert len(shards) == 8 and all(abs(sum(n for n, _ in s) - mean) < 0.02 * mean for s in shards.values())
+    assert all(sorted(slot for _, slot in s) == list(range(len(s))) for s in shards.values())
+    with pytest.raises(ValueError, match="slot"):
+        sharding.shard_documents(documents(spark, ["a"]).withColumn("Slot", F.lit(1)))
+
+
 def test_small_groups_of_equal_texts_stay_together(spark):
     docs = documents(spark, [f"text number {i // 2}" for i in range(8000)])
     shards = defaultdict(set)
@@ -105,6 +119,18 @@ def test_archive_round_trip(spark):
         assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_large_payloads_are_cut_in_linear_time(spark):
+    # made-up payload of 24 MB, with characters of one to four bytes
+    text = "aé€😀" * 2_400_000
+    pages = spark.createDataFrame([(1, "u", text)], "id long, uri string, payload string")
+    started = time.monotonic()
+    chunks = warc.chunk_table(pages).select("number", "data", "last", "bytes", "digest").orderBy("number").collect()
+    assert time.monotonic() - started < 20
+    assert "".join(c.data for c in chunks) == text and [c.last for c in chunks] == [False] * (len(chunks) - 1) + [True]
+    whole = text.encode()
+    assert (chunks[-1].bytes, chunks[-1].digest) == (len(whole), base64.b32encode(hashlib.sha1(whole).digest()).decode())
+
+
 def test_archive_of_all_pages(spark, odd_root):
     pages = spark.read.parquet(f"{odd_root}/pages.parquet").collect()
     rows = queries.archive_pages(spark, odd_root).collect()
@@ -346,12 +372,29 @@ def test_windows_keep_system_turn_and_history(spark):
     turns = [(1, 0, "system", "rules")] + [(1, i, ("assistant", "user")[i % 2], f"t{i} " + "w " * 8) for i in range(1, 21)]
     rows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 50, 20)
     windows = sorted(rows.collect(), key=lambda r: r.window)
-    assert len(windows) == 4 and all(w.text.startswith("<turn system\nrules") for w in windows)
-    assert [w.repeated for w in windows] == [0, 3, 3, 3]
+    assert all(w.text.startswith("<turn system\nrules") for w in windows)
+    assert windows[0].repeated == 0 and all(w.repeated in (2, 3) for w in windows[1:])
     masked = "".join(w.text[s.start:s.start + s.length] for w in windows for s in w.loss)
     assert masked == "".join(t[3] for t in turns if t[2] == "assistant")
 
 
+def test_only_single_turns_exceed_a_window(spark):
+    # made-up chats with turns of very different lengths, some longer than a window
+    draw = np.random.default_rng(5)
+    turns = []
+    for c in range(12):
+        turns += [(c, 0, "system", "s " * int(draw.integers(0, 30)))] if c % 3 else []
+        sizes = np.where(draw.random(80) < 0.1, draw.integers(60, 300, 80), draw.integers(0, 12 + 4 * c, 80))
+        turns += [(c, i + 1, ("user", "assistant")[i % 2], "w " * int(n)) for i, n in enumerate(sizes)]
+    rows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 120, 30).collect()
+    for r in rows:
+        sizes = [len(t.split()) - 1 for t in r.text.split("</turn>\n")[:-1]]  # role and text, without the mark
+        own = len(sizes) - r.repeated
+        assert sum(sizes) <= 120 or own == 1, (r.conv_id, r.window, sizes)
+        history = sizes[1 if r.text.startswith("<turn system") else 0:r.repeated]
+        assert r.window == 0 or sum(history) <= 30
+
+
 # ---- toxicity -----------------------------------------------------------------------
 
 def test_toxicity_on_held_out_labels(spark):
@@ -441,6 +484,16 @@ def test_new_strings_near_sensitive_words(spark):
     assert found == [1, 0, 0, 0, 2, 1, 2]
 
 
+def test_keys_of_any_alphabet_are_new_and_names_are_not():
+    # made-up credentials: letters, digits, hexadecimal and a long one; then names from code
+    long = "".join(hashlib.sha256(bytes([i])).hexdigest().upper() for i in range(4))
+    for key in ("kQxWzPvLmTnRbYcHdGfJsAeU", "8305917264083519274650", "9f3a9f1c07b3a1f9", long):
+        assert [s[:3] for s in secrets.novel_spans(f"the bearer {key}.", [])] == [(11, 3, 11 + len(key))]
+    for name in ("authentication_token_provider", "ApplicationAuthenticationManager", "SecretManagerServiceClient",
+                 "customer-relationship-management", "=" * 40, "00000000-0000-0000-0000-000000000000"):
+        assert secrets.novel_spans(f"the bearer {name}.", []) == []
+
+
 def test_long_texts_of_sensitive_words_are_scanned_once():
     # made-up text and credential
     text = "token of the day " * 50_000 + "passphrase hX7q9ZkT2mVb4LwR8sNd"

@@ -9,11 +9,9 @@ Both train on Spark and score on Spark; nothing is collected to the driver.
   organisation, and how far the value lies
   from its characteristic's median in median absolute deviations.  The status itself is
   never a feature.  Rows with ``res_uid % 5 = 0`` are held out from training.
-* Missing unit: the most frequent unit of the characteristic among training results,
-  backing off to the overall most frequent unit for a characteristic never seen with
-  one.  Finer cells (value magnitude, organisation, fraction) were tried and predicted
-  held-out units less well, since units vary within a characteristic independently of
-  those.
+* Missing unit: naive Bayes over the units seen with the characteristic.  A unit's share
+  is weighed by how often it comes with the result's magnitude, sample fraction and
+  organisation.  A characteristic never seen with a unit gets the overall most frequent.
 """
 
 from __future__ import annotations
@@ -22,15 +20,18 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydromart.functions.measures import strip_space
 from hydromart.operators.lookups import snapshot_codes
 from hydromart.operators.reports import parse_measures, with_value
+from hydromart.session import cut_lineage
 from hydromart.operators.stats import median_and_mad
 
 HOLDOUT_MOD = 5
+# Levels that a feature is taken to have: a level not yet seen with a unit keeps some weight.
+LEVELS = 10
 REJECTED = ["Rejected"]
 ACCEPTED = ["Accepted", "Final", "Validated"]
 REVIEW = ["Preliminary"]
@@ -95,31 +96,40 @@ def rejection_risk(results: DataFrame, ref_code: DataFrame) -> DataFrame:
                       vector_to_array("probability")[1].alias("score"))
 
 
-def unit_proposals(results: DataFrame, ref_code: DataFrame, min_support: int = 1) -> DataFrame:
-    """``res_uid, known_uid, predicted_uid`` for held-out numeric results and those without unit."""
-    rows = with_value(results).where(F.col("value").isNotNull()).select(
-        "res_uid", "chr_uid", "msunt_uid")
+def unit_proposals(results: DataFrame, ref_code: DataFrame) -> DataFrame:
+    """``res_uid, known_uid, predicted_uid`` for held-out numeric results and those without unit.
+
+    Learns from results that have a unit of the lookup, so every proposal is a valid code.
+    Ties go to the smallest code.
+    """
+    value = F.col("value")
+    magnitude = F.when(value == 0, "0").otherwise(F.concat(F.signum(value), F.floor(F.log10(F.abs(value)))))
+    features = {"by_magnitude": magnitude, "by_fraction": F.coalesce("sample_fraction", F.lit("")),
+                "by_organisation": F.coalesce(F.col("org_uid").cast("string"), F.lit(""))}
+    rows = cut_lineage(with_value(results).where(value.isNotNull()).select(
+        "res_uid", "chr_uid", "msunt_uid", *[level.alias(name) for name, level in features.items()]), "units")
     heldout = F.col("res_uid") % HOLDOUT_MOD == 0
-    known_units = snapshot_codes(ref_code, "measurement_unit", "msunt_uid", "_unit").select(
-        "msunt_uid")
-    # only units the lookup knows are learned, so every proposal is a valid code
-    train = rows.where(F.col("msunt_uid").isNotNull() & ~heldout).join(
-        known_units, "msunt_uid", "left_semi")
-
-    def mode(keys: list[str], name: str) -> DataFrame:
-        counts = train.groupBy(*keys, "msunt_uid").agg(F.count("*").alias("_c"))
-        w = Window.partitionBy(*keys).orderBy(F.desc("_c"), "msunt_uid")
-        total = F.sum("_c").over(Window.partitionBy(*keys))
-        return (counts.select(*keys, "msunt_uid", total.alias("_t"),
-                              F.row_number().over(w).alias("_r"))
-                .where((F.col("_r") == 1) & (F.col("_t") >= min_support))
-                .select(*keys, F.col("msunt_uid").alias(name)))
-
-    by_chr = mode(["chr_uid"], "_p1")
-    overall = (train.groupBy("msunt_uid").agg(F.count("*").alias("_c"))
-               .orderBy(F.desc("_c"), "msunt_uid").limit(1)
-               .select(F.col("msunt_uid").alias("_p3")))
-    todo = rows.where(heldout | F.col("msunt_uid").isNull())
-    return (todo.join(by_chr, "chr_uid", "left").crossJoin(F.broadcast(overall))
-            .select("res_uid", F.col("msunt_uid").alias("known_uid"),
-                    F.coalesce("_p1", "_p3").alias("predicted_uid")))
+    known = snapshot_codes(ref_code, "measurement_unit", "msunt_uid", "_unit").select("msunt_uid")
+    cells = (rows.where(F.col("msunt_uid").isNotNull() & ~heldout).join(known, "msunt_uid", "left_semi")
+             .groupBy("chr_uid", "msunt_uid", *features).agg(F.count("*").alias("n")))
+
+    def units(keys: list[str], name: str) -> DataFrame:
+        """Per key, how often each unit was seen; a key has few units."""
+        counts = cells.groupBy(*keys, "msunt_uid").agg(F.sum("n").alias("n"))
+        return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("msunt_uid", "n"))).alias(name))
+
+    todo = rows.where(heldout | F.col("msunt_uid").isNull()).join(units(["chr_uid"], "all_units"), "chr_uid", "left")
+    for name in features:
+        todo = todo.join(units(["chr_uid", name], f"{name}_units"), ["chr_uid", name], "left")
+
+    def score(unit: Column, n: Column) -> Column:
+        seen = [F.col(f"{name}_units") for name in features]  # null for a level never seen, which tells nothing
+        return sum((F.when(s.isNull(), 0.0).otherwise(F.log((F.coalesce(s[unit], F.lit(0)) + 1) / (n + LEVELS)))
+                    for s in seen), F.log(n))
+
+    best = F.array_max(F.transform(F.map_entries("all_units"), lambda e: F.struct(
+        score(e["key"], e["value"]).alias("score"), (-e["key"]).alias("unit"))))
+    overall = (cells.groupBy("msunt_uid").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "msunt_uid").limit(1)
+               .select(F.col("msunt_uid").alias("overall")))
+    return todo.join(F.broadcast(overall), how="left").select(
+        "res_uid", F.col("msunt_uid").alias("known_uid"), F.coalesce(-best["unit"], "overall").alias("predicted_uid"))

@@ -26,8 +26,8 @@ from pyspark.sql.utils import AnalysisException
 from hydromart.model import DATA_SOURCE_ID
 from hydromart.plans.pointers import Pointers
 
-# Sort keys of the staged warehouse tables: files are written sorted on the key, which
-# keeps Parquet min/max statistics tight for lookups by key.
+# Keys of the staged warehouse tables.  Rows are dealt to files by ranges of the key and
+# sorted on it, so a lookup by key opens one file; its Bloom filter spares keys it lacks.
 CLUSTER_KEYS = {
     "station": "mloc_uid", "activity": "act_uid", "activity_metric": "actmet_uid",
     "result": "res_uid", "detection_limit": "rdqlmt_uid", "summary": "mloc_uid",
@@ -77,9 +77,11 @@ class Warehouse:
         path = f"{self.root}/staging/{run_id}/{table}"
         data = df.drop("data_source_id") if "data_source_id" in df.columns else df
         key = CLUSTER_KEYS.get(table)
+        options = {}
         if key and key in data.columns:
-            data = data.sortWithinPartitions(key)
-        data.write.parquet(path)
+            data = data.repartitionByRange(key).sortWithinPartitions(key)
+            options = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+        data.write.options(**options).parquet(path)
         return path
 
     # --- publish --------------------------------------------------------------------
@@ -225,6 +227,10 @@ class Warehouse:
         paths = {name: self.new_folder("landed", name) for name in tables}
         for name, df in tables.items():
             df.write.parquet(paths[name])
+        self.switch_landed(paths)
+
+    def switch_landed(self, paths: Mapping[str, str]) -> None:
+        """Point landed tables at folders that hold their new rows, all in one change."""
         self.pointers.change({f"landed/{name}": path for name, path in paths.items()})
         for name, path in paths.items():
             self._point_landed(name, path)

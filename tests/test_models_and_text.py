@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from hydromart import jobs
 from hydromart.functions.text import fold_name
+from hydromart.operators.models import unit_proposals
 
 
 def test_rejection_risk_auc(spark):
@@ -46,3 +47,18 @@ def test_org_name_duplicates_match_pandas(spark):
         if len(uids) >= 2:
             expected[norm] = (len(uids), uids, sorted(set(g.org_name)))
     assert got == expected
+
+
+def test_each_feature_can_change_a_unit(spark):
+    ref = spark.createDataFrame([("measurement_unit", u, str(u), "snapshot") for u in (1, 2)],
+                                "code_table string, code_uid long, code_value string, origin string")
+    known = [(i, 9, f"{v}", u, f, o) for i, (v, u, f, o) in enumerate(
+        [("5", 1, "Total", 7)] * 40 + [("5000", 2, "Total", 7)] * 12 + [("5", 2, "Dissolved", 7)] * 12
+        + [("5", 2, "Total", 8)] * 12 + [("5", 99, "Total", 7)] * 200)]
+    asked = [("5", "Total", 7), ("5000", "Total", 7), ("5", "Dissolved", 7), ("5", "Total", 8), ("-1", None, None)]
+    rows = [(5 * i + 1, *r[1:]) for i, r in enumerate(known)]
+    rows += [(-5 * i - 1, 9, v, None, f, o) for i, (v, f, o) in enumerate(asked)] + [(-99, 10, "1", None, "Total", 7)]
+    results = spark.createDataFrame(rows, "res_uid long, chr_uid long, res_measure string, msunt_uid long, "
+                                          "sample_fraction string, org_uid long")
+    found = {r.res_uid: r.predicted_uid for r in unit_proposals(results, ref).where("known_uid is null").collect()}
+    assert [found[-5 * i - 1] for i in range(5)] == [1, 2, 2, 2, 1] and found[-99] == 1

@@ -50,28 +50,30 @@ def valid_stations(monitoring_location: DataFrame) -> DataFrame:
                                      F.first("longitude").alias("longitude")))
 
 
-def _candidates(left: DataFrame, right: DataFrame, side: float) -> DataFrame:
-    """Pairs (a from ``left``, b from ``right``) in the same or adjacent cubes."""
+def _candidates(left: DataFrame, right: DataFrame, side: float, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs (a from ``left``, b from ``right``) in the same or adjacent cubes.
+
+    Columns in ``keep`` come along as ``<name>_a`` and ``<name>_b``.  The join is always a
+    shuffled one: each station stands for 27 cubes on the left, which the size of the
+    stored stations, by which Spark would choose a broadcast, does not tell.
+    """
     a = left.select(F.col("mloc_uid").alias("a"), F.col("latitude").alias("lat_a"),
-                    F.col("longitude").alias("lon_a"),
+                    F.col("longitude").alias("lon_a"), *[F.col(c).alias(f"{c}_a") for c in keep],
                     F.explode(neighbour_cubes(cube(F.col("latitude"), F.col("longitude"),
                                                    side))).alias("cell"))
     b = right.select(F.col("mloc_uid").alias("b"), F.col("latitude").alias("lat_b"),
-                     F.col("longitude").alias("lon_b"),
+                     F.col("longitude").alias("lon_b"), *[F.col(c).alias(f"{c}_b") for c in keep],
                      cube(F.col("latitude"), F.col("longitude"), side).alias("cell"))
-    return a.join(b, "cell").drop("cell").withColumn(
+    return a.join(b.hint("merge"), "cell").drop("cell").withColumn(
         "distance_m", haversine_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")))
 
 
 def colocated_pairs(stations: DataFrame, within_m: float = NEAR_M) -> DataFrame:
     """Unordered pairs of valid stations within ``within_m`` metres (a < b)."""
-    pairs = _candidates(stations, stations, within_m).where(
+    pairs = _candidates(stations, stations, within_m, keep=("org_uid",)).where(
         (F.col("a") < F.col("b")) & (F.col("distance_m") <= within_m))
-    orgs = stations.select("mloc_uid", "org_uid")
-    return (pairs.join(orgs.select(F.col("mloc_uid").alias("a"), F.col("org_uid").alias("oa")), "a")
-            .join(orgs.select(F.col("mloc_uid").alias("b"), F.col("org_uid").alias("ob")), "b")
-            .select(F.col("a").alias("mloc_uid_a"), F.col("b").alias("mloc_uid_b"),
-                    (F.col("oa") == F.col("ob")).alias("same_org"), "distance_m"))
+    return pairs.select(F.col("a").alias("mloc_uid_a"), F.col("b").alias("mloc_uid_b"),
+                        (F.col("org_uid_a") == F.col("org_uid_b")).alias("same_org"), "distance_m")
 
 
 def nearest_stations(stations: DataFrame, sides: list[float] | None = None) -> DataFrame:
@@ -142,3 +144,21 @@ def connected_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
               .select("mloc_uid", F.coalesce("component", "mloc_uid").alias("group_id")))
     sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "group_id").select("mloc_uid", "group_id", "group_size")
+
+
+def site_groups(stations: DataFrame) -> DataFrame:
+    """``(mloc_uid, group_id, group_size)`` of valid stations linked by steps of at most ``NEAR_M``.
+
+    Stations at the same coordinates always share a site, so one of them, the smallest
+    uid, stands for all in the search for links: a point with very many stations costs one
+    row there, not all pairs.
+    """
+    point = ["latitude", "longitude"]
+    points = cut_lineage(stations.groupBy(*point).agg(
+        F.min_by("org_uid", "mloc_uid").alias("org_uid"), F.min("mloc_uid").alias("mloc_uid"),
+        F.count("*").alias("stations")), "points")
+    groups = connected_groups(points, colocated_pairs(points)).select("mloc_uid", "group_id")
+    placed = cut_lineage(points.join(groups, "mloc_uid").select(*point, "group_id", "stations"), "groups")
+    sizes = placed.groupBy("group_id").agg(F.sum("stations").alias("group_size"))
+    return (stations.select("mloc_uid", *point).join(placed.join(sizes, "group_id"), point)
+            .select("mloc_uid", "group_id", "group_size"))

@@ -9,6 +9,8 @@ import pandas as pd
 
 from conftest import data_dir
 from hydromart import jobs
+from hydromart.operators import spatial
+from hydromart.sources.snapshot import Snapshot
 
 
 def _pairs_within(df: pd.DataFrame, limit: float = 100.0):
@@ -51,6 +53,23 @@ def test_colocation_groups_match_union_find(spark):
     assert any(size > 1 for _, size in got.values())
 
 
+def test_station_pairs_never_broadcast_the_cubes(spark, odd_root):
+    """A small file of stations becomes 27 rows each, more than a driver may hold."""
+    stations = spatial.valid_stations(Snapshot(spark, odd_root).monitoring_location)
+    plan = spatial.colocated_pairs(stations)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
+def test_stations_at_one_point_share_a_site(spark):
+    # 3 uids at one point, one 90 m north of it, one 90 m further, one far away
+    north = 90 / 111_195
+    rows = [(5, 40.0), (2, 40.0), (9, 40.0), (1, 40.0 + north), (7, 40.0 + 2 * north), (4, 41.0)]
+    stations = spark.createDataFrame([(u, 1, lat, -90.0) for u, lat in rows],
+                                     "mloc_uid long, org_uid long, latitude double, longitude double")
+    got = {r["mloc_uid"]: (r["group_id"], r["group_size"]) for r in spatial.site_groups(stations).collect()}
+    assert got == {u: (1, 5) for u in (1, 2, 5, 7, 9)} | {4: (4, 1)}
+
+
 def _sigma_clip(values: np.ndarray, k: float = 3.0):
     kept, rounds = values, 0
     while True:

@@ -16,7 +16,7 @@ Both train on Spark and score on Spark; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hydromart.functions.measures import strip_space
 from hydromart.operators.lookups import snapshot_codes
 from hydromart.operators.reports import parse_measures, with_value
-from hydromart.session import cut_lineage
+from hydromart.session import cut_lineage, fresh_folder
 from hydromart.operators.stats import median_and_mad
 
 HOLDOUT_MOD = 5
@@ -89,7 +89,10 @@ def rejection_risk(results: DataFrame, ref_code: DataFrame) -> DataFrame:
     positives = train.groupBy().agg(F.avg("label").alias("p"))
     weighted = train.crossJoin(F.broadcast(positives)).withColumn(
         "weight", F.when(F.col("label") == 1, 0.5 / F.col("p")).otherwise(0.5 / (1 - F.col("p"))))
-    model = Pipeline(stages=stages).fit(weighted)
+    # a stored model has no training summary, which would tie its scoring to this session's state
+    folder = fresh_folder(results.sparkSession, "rejection-model")
+    Pipeline(stages=stages).fit(weighted).write().save(folder)
+    model = PipelineModel.load(folder)
     scored = rows.where(F.col("heldout") | F.col("status").isin(REVIEW))
     out = model.transform(scored.withColumn("weight", F.lit(1.0)))
     return out.select("res_uid", "heldout", "label",

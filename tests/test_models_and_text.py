@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -21,6 +22,14 @@ def test_rejection_risk_auc(spark):
     assert df.where("heldout AND res_uid % 5 <> 0").count() == 0
 
 
+def test_rejection_risk_runs_after_an_observation(spark):
+    """Counting rows while they are written leaves state in the session that no task can carry."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert jobs.rejection_risk_model(spark, data_dir("sf0.001")).where("score is null").count() == 0
+
+
 def test_missing_unit_accuracy(spark):
     df = jobs.missing_unit_model(spark, data_dir("sf0.01"))
     acc = df.where("known_uid IS NOT NULL").agg(

@@ -42,13 +42,19 @@ def _status_names(ref_code: DataFrame) -> DataFrame:
 
 
 def rejection_features(results: DataFrame, ref_code: DataFrame) -> DataFrame:
-    """Labelled and scorable rows with raw feature columns."""
-    kinds = parse_measures(results).select("res_uid", "kind")
+    """Labelled and scorable rows with raw feature columns.
+
+    The parsed rows and the medians are written once, since every pass of the learning
+    reads them.
+    """
+    parsed = parse_measures(
+        with_value(results).where(F.col("res_uid").isNotNull()).withColumnRenamed("value", "number"), "number",
+        "chr_uid", "msunt_uid", "ressta_uid", "org_uid", "res_detect_cond", "res_lab_comment")
     status = _status_names(ref_code)
     label = (F.when(F.col("status").isin(REJECTED), 1)
              .when(F.col("status").isin(ACCEPTED), 0))
-    rows = (with_value(results).join(kinds, "res_uid").join(status, "ressta_uid", "left")
-            .select("res_uid", "chr_uid", "msunt_uid", "value", "kind", "status",
+    rows = (parsed.join(status, "ressta_uid", "left")
+            .select("res_uid", "chr_uid", "msunt_uid", F.col("number").alias("value"), "kind", "status",
                     F.concat(F.lit("m:"), F.coalesce(F.regexp_replace(
                         F.lower(strip_space("res_measure")), "[0-9]+", "9"), F.lit("<null>")))
                     .alias("shape"),
@@ -58,10 +64,10 @@ def rejection_features(results: DataFrame, ref_code: DataFrame) -> DataFrame:
                     .alias("comment"),
                     label.cast("int").alias("label")))
     heldout = F.col("label").isNotNull() & (F.col("res_uid") % HOLDOUT_MOD == 0)
-    rows = rows.withColumn("heldout", heldout)
+    rows = cut_lineage(rows.withColumn("heldout", heldout), "features")
     train = rows.where(F.col("label").isNotNull() & ~F.col("heldout"))
     keys = ["chr_uid", "msunt_uid"]
-    spread = median_and_mad(train.where(F.col("value").isNotNull()), keys, "value")
+    spread = cut_lineage(median_and_mad(train.where(F.col("value").isNotNull()), keys, "value"), "spread")
     dev = F.abs(F.col("value") - F.col("med")) / F.when(F.col("mad") > 0, F.col("mad"))
     return (rows.join(spread.select(*keys, "med", "mad"), keys, "left")
             .withColumn("deviation", F.coalesce(F.log1p(dev), F.lit(0.0)))

@@ -30,6 +30,12 @@ def test_rejection_risk_runs_after_an_observation(spark):
     assert jobs.rejection_risk_model(spark, data_dir("sf0.001")).where("score is null").count() == 0
 
 
+def test_rejection_risk_parses_each_result_once(spark):
+    """The passes of the learning read stored rows, not the landed results."""
+    plan = jobs.rejection_risk_model(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "sample_result" not in plan
+
+
 def test_missing_unit_accuracy(spark):
     df = jobs.missing_unit_model(spark, data_dir("sf0.01"))
     acc = df.where("known_uid IS NOT NULL").agg(

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydromart.model import (DATA_SOURCE_ID, FOREIGN_KEYS, SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES,
-                             WAREHOUSE_TABLES)
+                             VERSIONED, WAREHOUSE_TABLES)
 from hydromart.operators import feeds, quality, summaries, transforms
-from hydromart.operators.versions import current_activities, current_results
+from hydromart.operators.versions import current_activities, current_results, whole_versions
 from hydromart.plans.warehouse import Warehouse
 from hydromart.sources.snapshot import read_table, table_path
 
@@ -108,15 +108,14 @@ def quarantine_orphans(src: dict[str, DataFrame], warehouse: Warehouse, folder:
     are written to ``folder``, so later steps never reduce the versions again.
     """
     spark = warehouse.spark
-    clean = src | {"activity": current_activities(src["activity"]),
-                   "sample_result": current_results(src["sample_result"])}
+    clean = src | {name: whole_versions(src[name], *VERSIONED[name]) for name in VERSIONED}
     for fk in keys:
         parents = clean[fk.parent].select(F.col(fk.parent_column).alias("_parent")).distinct()
         child = clean[fk.child]
         path = f"{folder}/{fk.child}"
         (child.join(parents, F.col(fk.column) == F.col("_parent"), "left")
          .withColumn("_orphan", F.col(fk.column).isNotNull() & F.col("_parent").isNull())
-         .drop("_parent").write.parquet(path))
+         .drop("_parent").write.option("compression", "zstd").parquet(path))
         split = spark.read.parquet(path)
         clean[fk.child] = split.where("not _orphan").drop("_orphan")
         out = split.where("_orphan").select(fk.child_key).distinct()

@@ -8,6 +8,7 @@ import tempfile
 
 from conftest import data_dir
 from hydromart import jobs
+from hydromart.operators.versions import whole_versions
 from hydromart.plans.warehouse import Warehouse
 
 
@@ -58,3 +59,10 @@ def test_python_only_where_needed(spark):
     for job in (jobs.create_summaries, jobs.check_referential_integrity, jobs.scan_run_logs):
         plan = plan_of(job(spark, data_dir("sf0.01")))
         assert "Python" not in plan, job.__name__
+
+
+def test_whole_versions_are_the_latest_ones(spark):
+    rows = spark.createDataFrame([(1, 5, "old"), (1, 7, None), (1, 7, None), (2, 3, "only")],
+                                 "k long, changed long, v string")
+    whole = whole_versions(rows, "k", "changed")
+    assert sorted(map(tuple, whole.collect())) == [(1, 7, None), (2, 3, "only")]

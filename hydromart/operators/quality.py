@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,23 @@ from hydromart.operators.versions import current_activities, current_results
 _CURRENT = {"activity": current_activities, "sample_result": current_results}
 
 
+def key_blocks(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a bigint key, up to 64 in a row: ``_block`` and a bit for each value in it.
+
+    Keys that are numbered in sequence need far fewer rows than they have values, so a join
+    that only asks which keys exist sorts and shuffles little besides its other side.
+    """
+    key = F.col(column).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    return df.where(key.isNotNull()).groupBy(F.shiftright(key, 6).alias("_block")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def in_blocks(column: str) -> Column:
+    """The join condition under which ``key_blocks`` holds the value of ``column``."""
+    key = F.col(column).cast("bigint")
+    return (F.shiftright(key, 6) == F.col("_block")) & (F.getbit("_bits", key.bitwiseAND(63).cast("int")) == 1)
+
+
 def orphans(tables: Mapping[str, DataFrame], keys: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:
     """One row per (constraint, child key) whose non-NULL foreign key matches no parent.
 
@@ -31,13 +48,12 @@ def orphans(tables: Mapping[str, DataFrame], keys: tuple[ForeignKey, ...] = FORE
         child = tables[fk.child]
         if fk.child in _CURRENT:
             child = _CURRENT[fk.child](child)
-        parents = tables[fk.parent].select(F.col(fk.parent_column).alias("_pk")).where(
-            F.col("_pk").isNotNull()).distinct()
+        parents = key_blocks(tables[fk.parent], fk.parent_column)
         refs = (child.where(F.col(fk.column).isNotNull())
                 .select(F.lit(fk.name).alias("constraint_name"),
                         F.col(fk.child_key).alias("child_uid"),
                         F.col(fk.column).alias("missing_key")))
-        parts.append(refs.join(parents, refs.missing_key == parents._pk, "left_anti").distinct())
+        parts.append(refs.join(parents, in_blocks("missing_key"), "left_anti").distinct())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

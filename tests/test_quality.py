@@ -56,3 +56,13 @@ def test_empty_tables_have_a_row_per_column(spark):
     df = spark.createDataFrame([], "a_uid long")
     rows = {tuple(r) for r in quality.table_statistics({"t": df}, {"t": ["a_uid"]}).collect()}
     assert rows == {("t", None, 0, None, None, None, None), ("t", "a_uid", 0, 0, 0, None, None)}
+
+
+def test_parents_take_one_row_per_block_of_keys(spark):
+    keys = [*range(-70, 70), 2**63 - 1, -2**63, None]
+    parent = spark.createDataFrame([(k,) for k in keys * 2], "p_uid long")
+    assert quality.key_blocks(parent, "p_uid").count() == 6
+    child = spark.createDataFrame(enumerate([*keys, -71, 70, 2**63 - 2]), "c_uid long, p_uid long")
+    fk = (ForeignKey("child_parent", "child", "c_uid", "p_uid", "parent", "p_uid"),)
+    found = quality.orphans({"child": child, "parent": parent}, fk).collect()
+    assert sorted(r.missing_key for r in found) == [-71, 70, 2**63 - 2]

@@ -66,3 +66,12 @@ def test_parents_take_one_row_per_block_of_keys(spark):
     fk = (ForeignKey("child_parent", "child", "c_uid", "p_uid", "parent", "p_uid"),)
     found = quality.orphans({"child": child, "parent": parent}, fk).collect()
     assert sorted(r.missing_key for r in found) == [-71, 70, 2**63 - 2]
+
+
+def test_integrity_check_keeps_no_parent_key_by_itself(spark):
+    parent = spark.range(100).withColumnRenamed("id", "p_uid")
+    child = spark.range(90, 110).selectExpr("id as c_uid", "id as p_uid")
+    fk = (ForeignKey("child_parent", "child", "c_uid", "p_uid", "parent", "p_uid"),)
+    report = quality.referential_integrity(spark, {"child": child, "parent": parent}, fk)
+    assert [(r.violations, r.passed) for r in report.collect()] == [(10, False)]
+    assert "bit_or" in report._jdf.queryExecution().executedPlan().toString()

@@ -38,15 +38,17 @@ def in_blocks(column: str) -> Column:
     return (F.shiftright(key, 6) == F.col("_block")) & (F.getbit("_bits", key.bitwiseAND(63).cast("int")) == 1)
 
 
-def orphans(tables: Mapping[str, DataFrame], keys: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:
+def orphans(tables: Mapping[str, DataFrame], keys: tuple[ForeignKey, ...] = FOREIGN_KEYS,
+            current: bool = False) -> DataFrame:
     """One row per (constraint, child key) whose non-NULL foreign key matches no parent.
 
     Versioned children are taken at their current version; repeats give one row.
+    ``current`` says that they hold one version per key already.
     """
     parts = []
     for fk in keys:
         child = tables[fk.child]
-        if fk.child in _CURRENT:
+        if fk.child in _CURRENT and not current:
             child = _CURRENT[fk.child](child)
         parents = key_blocks(tables[fk.parent], fk.parent_column)
         refs = (child.where(F.col(fk.column).isNotNull())
@@ -66,9 +68,9 @@ def constraint_table(spark: SparkSession, keys: tuple[ForeignKey, ...] = FOREIGN
 
 
 def referential_integrity(spark: SparkSession, tables: Mapping[str, DataFrame],
-                          keys: tuple[ForeignKey, ...] = FOREIGN_KEYS) -> DataFrame:
+                          keys: tuple[ForeignKey, ...] = FOREIGN_KEYS, current: bool = False) -> DataFrame:
     """Per constraint: distinct child keys in violation, and whether it passed."""
-    counts = orphans(tables, keys).groupBy("constraint_name").agg(
+    counts = orphans(tables, keys, current).groupBy("constraint_name").agg(
         F.count("*").alias("violations"))
     return (constraint_table(spark, keys).join(counts, "constraint_name", "left")
             .select("constraint_name", "child_table", "parent_table",

@@ -78,7 +78,7 @@ def load_snapshot(spark: SparkSession, snapshot_root: str, staging_root: str, da
             raise ValueError(f"no declared schema for table {name}")
     written = {name: f"{staging_root}/{name}/{uuid.uuid4().hex[:12]}" for name in tables}
     frames = {name: read_table(spark, snapshot_root, name) for name in tables}
-    run_concurrently([lambda n=n: frames[n].write.parquet(written[n]) for n in tables])
+    run_concurrently([lambda n=n: frames[n].write.option("compression", "zstd").parquet(written[n]) for n in tables])
     counts = []
     for name, path in written.items():
         full = staging_table(database, name)
@@ -98,6 +98,12 @@ def staged_snapshot(spark: SparkSession, database: str,
     return {t: spark.table(staging_table(database, t)) for t in tables}
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, so that the planner knows its size before it joins it."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def quarantine_orphans(src: dict[str, DataFrame], warehouse: Warehouse, folder: str,
                        keys: tuple = FOREIGN_KEYS) -> dict[str, DataFrame]:
     """The staged tables at their current versions, without rows that lack a parent.
@@ -105,20 +111,17 @@ def quarantine_orphans(src: dict[str, DataFrame], warehouse: Warehouse, folder:
     Constraints are taken in order, parents first, so a row whose parent is itself an
     orphan leaves too.  Every version of an orphan goes to the state table
     ``quarantine_<constraint>``, which each run replaces whole.  The tables that remain
-    are written to ``folder``, so later steps never reduce the versions again.
+    are written to ``folder``, so later steps never reduce the versions again.  So are the
+    parents' keys and those of the orphans: where they are few, no child row is shuffled.
     """
-    spark = warehouse.spark
     clean = src | {name: whole_versions(src[name], *VERSIONED[name]) for name in VERSIONED}
     for fk in keys:
-        parents = clean[fk.parent].select(F.col(fk.parent_column).alias("_parent")).distinct()
-        child = clean[fk.child]
-        path = f"{folder}/{fk.child}"
-        (child.join(parents, F.col(fk.column) == F.col("_parent"), "left")
-         .withColumn("_orphan", F.col(fk.column).isNotNull() & F.col("_parent").isNull())
-         .drop("_parent").write.option("compression", "zstd").parquet(path))
-        split = spark.read.parquet(path)
+        parents = _stored(quality.key_blocks(clean[fk.parent], fk.parent_column), f"{folder}/parents_{fk.name}")
+        split = _stored(clean[fk.child].join(parents, quality.in_blocks(fk.column), "left")
+                        .withColumn("_orphan", F.col(fk.column).isNotNull() & F.col("_block").isNull())
+                        .drop("_block", "_bits"), f"{folder}/{fk.child}")
         clean[fk.child] = split.where("not _orphan").drop("_orphan")
-        out = split.where("_orphan").select(fk.child_key).distinct()
+        out = _stored(split.where("_orphan").select(fk.child_key).distinct(), f"{folder}/orphans_{fk.name}")
         warehouse.write_state(f"quarantine_{fk.name}", src[fk.child].join(out, fk.child_key, "left_semi"))
     return clean
 
@@ -282,7 +285,7 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     done("summarise")
     staged_dfs = {t: spark.read.parquet(p) for t, p in staged.items()}
 
-    ri = quality.referential_integrity(spark, src, config.keys)
+    ri = quality.referential_integrity(spark, src, config.keys, current=True)
     ri_failed = ri.where("NOT passed").count()
     if ri_failed:
         done("check_integrity", f"{ri_failed} constraints failed")

@@ -77,10 +77,10 @@ class Warehouse:
         path = f"{self.root}/staging/{run_id}/{table}"
         data = df.drop("data_source_id") if "data_source_id" in df.columns else df
         key = CLUSTER_KEYS.get(table)
-        options = {}
+        options = {"compression": "zstd"}
         if key and key in data.columns:
             data = data.repartitionByRange(key).sortWithinPartitions(key)
-            options = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+            options |= {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
         data.write.options(**options).parquet(path)
         return path
 

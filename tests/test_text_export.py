@@ -58,3 +58,18 @@ def test_staged_files_hold_ranges_of_the_key_and_a_filter(spark, warehouse):
         FROM parquet_metadata('{path}/*.parquet') WHERE path_in_schema = 'res_uid' GROUP BY file_name ORDER BY 1""").fetchall()
     assert len(groups) > 1 and all(filtered for *_, filtered in groups)
     assert all(a[1] < b[0] for a, b in zip(groups, groups[1:]))
+
+
+def test_integrity_check_of_current_rows_takes_them_as_they_are(spark):
+    from hydromart.model import FOREIGN_KEYS
+    from hydromart.operators.quality import orphans
+    child = spark.createDataFrame([(1, 5)], "act_uid long, mloc_uid long")  # no time of change to reduce by
+    parent = spark.createDataFrame([(4,)], "mloc_uid long")
+    found = orphans({"activity": child, "monitoring_location": parent}, FOREIGN_KEYS[:1], current=True)
+    assert [(r.child_uid, r.missing_key) for r in found.collect()] == [(1, 5)]
+
+
+def test_staged_files_are_compressed_with_zstd(spark, warehouse):
+    path = warehouse.stage(spark.range(9).withColumnRenamed("id", "res_uid"), "result", "codec")
+    codecs = duckdb.sql(f"SELECT DISTINCT compression FROM parquet_metadata('{path}/*.parquet')").fetchall()
+    assert codecs == [("ZSTD",)]

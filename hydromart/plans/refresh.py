@@ -151,6 +151,14 @@ def build_warehouse_tables(src: dict[str, DataFrame], source_id: int = DATA_SOUR
     }
 
 
+# What the warehouse tables use of the versioned snapshot tables.
+VERSIONED_COLUMNS = {
+    "activity": ("act_uid", "act_id", "org_uid", "mloc_uid", "actyp_uid", "acmed_uid", "act_start_time",
+                 "tmzone_uid_start_time", "act_last_change"),
+    "sample_result": ("res_uid", "act_uid", "org_uid", "chr_uid", "res_measure", "msunt_uid", "ressta_uid",
+                      "res_last_change"),
+}
+
 WAREHOUSE_KEY_COLUMNS = ("mloc_uid", "act_uid", "actmet_uid", "res_uid", "rdqlmt_uid", "org_uid")
 
 
@@ -173,9 +181,14 @@ def staged_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def install(warehouse: Warehouse, src: dict[str, DataFrame], job_id: str | None,
             source_id: int = DATA_SOURCE_ID) -> None:
-    """Build the warehouse tables of one source from ``src``, publish them and record the load."""
-    built = build_warehouse_tables(src, source_id)
+    """Build the warehouse tables of one source from ``src``, publish them and record the load.
+
+    Activities and results are reduced to their current versions once, for all tables.
+    """
     run_id = f"install-{uuid.uuid4().hex[:12]}"
+    current = {name: _stored(whole_versions(src[name].select(*VERSIONED_COLUMNS[name]), *VERSIONED[name]),
+                             f"{warehouse.root}/staging/{run_id}/current/{name}") for name in VERSIONED}
+    built = build_warehouse_tables({**src, **current}, source_id, current=True)
     staged = dict(zip(WAREHOUSE_TABLES, run_concurrently(
         [lambda t=t: warehouse.stage(built[t], t, run_id) for t in WAREHOUSE_TABLES])))
     warehouse.publish(staged, source_id)

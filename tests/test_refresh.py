@@ -233,3 +233,11 @@ def test_any_row_counts_pass_without_rules(spark, clean_snapshot, warehouse):
     limits = RefreshConfig(rules=[("activity_metric", 1, None, None, None)])
     fresh = Warehouse(spark, warehouse.root + "/ruled")
     assert not any(r.published for r in run_refresh(spark, smaller, fresh, limits).collect())
+
+
+def test_install_reduces_results_to_current_versions_once(spark, clean_snapshot, warehouse):
+    from hydromart.plans.refresh import install
+    src = {t: read_table(spark, clean_snapshot, t) for t in SNAPSHOT_TABLES}
+    install(warehouse, src, "job")
+    kept = spark.read.parquet(f"{warehouse.root}/staging/*/current/sample_result")
+    assert kept.count() == src["sample_result"].select("res_uid").distinct().count() == _live(warehouse)["result"]

@@ -2,14 +2,15 @@
 
 Constraints are not enforced while loading (Parquet tables have none), so orphans are
 found once, after staging, with anti joins of each child against its parent keys.
-Statistics are gathered for all tables and columns in one job: columns are unpivoted
-into ``(table, column, value)`` rows, reduced to distinct values with partial
-aggregation, then summarised per column.
+Statistics are gathered for all tables and columns in one pass: columns are unpivoted
+into ``(column, value)`` rows, reduced to distinct values with partial aggregation, then
+summarised per column, which also gives each table's row count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,49 +93,29 @@ def table_statistics(tables: Mapping[str, DataFrame],
 
     Table rows carry ``column_name`` NULL; column rows also carry the table's row count.
     """
-    counts, values = [], []
+    # each listed column is a cell with a number; a table without any has one cell of nulls
+    cells = list(enumerate((t, c) for t in tables for c in columns.get(t) or [None]))
+    values = []
     for name, df in tables.items():
-        counts.append(df.groupBy().agg(F.count("*").alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-        cols = columns.get(name, [])
-        if cols:
-            cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                 F.col(c).cast("bigint").alias("value"))
-                                        for c in cols])).alias("cell")
-            values.append(df.select(F.lit(name).alias("table_name"), cells)
-                          .select("table_name", "cell.column_name", "cell.value"))
-    row_counts = counts[0]
-    for c in counts[1:]:
-        row_counts = row_counts.unionByName(c)
-    table_rows = row_counts.select(
-        "table_name", F.lit(None).cast("string").alias("column_name"), "row_count",
-        *[F.lit(None).cast(t).alias(n) for n, t in (("null_count", "bigint"),
-                                                      ("distinct_count", "bigint"),
-                                                      ("min_value", "string"),
-                                                      ("max_value", "string"))])
-    if not values:
-        return table_rows
-    long = values[0]
-    for v in values[1:]:
-        long = long.unionByName(v)
-    per_value = long.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n"))
-    per_column = per_value.groupBy("table_name", "column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias(
-            "null_count"),
+        own = [F.struct(F.lit(i).alias("cell"), (F.lit(None) if c is None else F.col(c)).cast("bigint").alias("value"))
+               for i, (t, c) in cells if t == name]
+        values.append(df.select(F.inline(F.array(*own))))
+    per_value = reduce(DataFrame.unionByName, values).groupBy("cell", "value").agg(F.count("*").alias("n"))
+    per_cell = per_value.groupBy("cell").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.min("value").cast("string").alias("min_value"),
-        F.max("value").cast("string").alias("max_value"),
-    )
-    # listed columns of empty tables have no values, but a row each
-    listed = row_counts.sparkSession.createDataFrame(
-        [(t, c) for t in tables for c in columns.get(t, [])], "table_name string, column_name string")
-    column_rows = (listed.join(row_counts, "table_name")
-                   .join(per_column, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "row_count",
-        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
-        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
-        "min_value", "max_value"))
-    return table_rows.unionByName(column_rows)
+        F.max("value").cast("string").alias("max_value"))
+    # a table's own row takes the row count of any of its cells; cells of empty tables have no values, but a row each
+    rows = [(i, t, None) for t, i in {t: i for i, (t, _) in cells}.items()] + [(i, t, c) for i, (t, c) in cells if c]
+    listed = next(iter(tables.values())).sparkSession.createDataFrame(
+        rows, "cell int, table_name string, column_name string")
+    of_column = F.col("column_name").isNotNull()
+    return listed.join(per_cell, "cell", "left").select(
+        "table_name", "column_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        *[F.when(of_column, F.coalesce(c, F.lit(0))).cast("bigint").alias(c) for c in ("null_count", "distinct_count")],
+        *[F.when(of_column, F.col(c)).alias(c) for c in ("min_value", "max_value")])
 
 
 def uid_columns(df: DataFrame) -> list[str]:

@@ -112,15 +112,21 @@ def quarantine_orphans(src: dict[str, DataFrame], warehouse: Warehouse, folder:
     orphan leaves too.  Every version of an orphan goes to the state table
     ``quarantine_<constraint>``, which each run replaces whole.  The tables that remain
     are written to ``folder``, so later steps never reduce the versions again.  So are the
-    parents' keys and those of the orphans: where they are few, no child row is shuffled.
+    keys of each parent, once for all its children, and those of the orphans: where they
+    are few, no child row is shuffled.
     """
     clean = src | {name: whole_versions(src[name], *VERSIONED[name]) for name in VERSIONED}
+    parents: dict[tuple[str, str], DataFrame] = {}
     for fk in keys:
-        parents = _stored(quality.key_blocks(clean[fk.parent], fk.parent_column), f"{folder}/parents_{fk.name}")
-        split = _stored(clean[fk.child].join(parents, quality.in_blocks(fk.column), "left")
+        parent = fk.parent, fk.parent_column
+        if parent not in parents:
+            parents[parent] = _stored(quality.key_blocks(clean[fk.parent], fk.parent_column),
+                                      f"{folder}/parents_{fk.name}")
+        split = _stored(clean[fk.child].join(parents[parent], quality.in_blocks(fk.column), "left")
                         .withColumn("_orphan", F.col(fk.column).isNotNull() & F.col("_block").isNull())
                         .drop("_block", "_bits"), f"{folder}/{fk.child}")
         clean[fk.child] = split.where("not _orphan").drop("_orphan")
+        parents = {p: blocks for p, blocks in parents.items() if p[0] != fk.child}  # it may have lost keys
         out = _stored(split.where("_orphan").select(fk.child_key).distinct(), f"{folder}/orphans_{fk.name}")
         warehouse.write_state(f"quarantine_{fk.name}", src[fk.child].join(out, fk.child_key, "left_semi"))
     return clean
@@ -272,8 +278,7 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     done("detect")
 
     staging = f"{warehouse.root}/staging/{run_id}"
-    load_snapshot(spark, snapshot_root, f"{staging}/snapshot", warehouse.database,
-                  config.tables).collect()
+    load_snapshot(spark, snapshot_root, f"{staging}/snapshot", warehouse.database, config.tables)
     done("load")
     src = staged_snapshot(spark, warehouse.database, config.tables)
     stats = quality.table_statistics(src, {n: quality.uid_columns(df) for n, df in src.items()})

@@ -75,3 +75,14 @@ def test_integrity_check_keeps_no_parent_key_by_itself(spark):
     report = quality.referential_integrity(spark, {"child": child, "parent": parent}, fk)
     assert [(r.violations, r.passed) for r in report.collect()] == [(10, False)]
     assert "bit_or" in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_statistics_read_each_table_once(spark, small_root):
+    from hydromart.sources.snapshot import read_table
+    tables = {t: read_table(spark, small_root, t) for t in ("organization", "time_zone")}
+    stats = quality.table_statistics(tables, {"organization": ["org_uid"]})
+    assert stats._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    rows = {(r.table_name, r.column_name): (r.row_count, r.null_count) for r in stats.collect()}
+    orgs = tables["organization"].count()
+    assert rows == {("organization", None): (orgs, None), ("organization", "org_uid"): (orgs, 0),
+                    ("time_zone", None): (tables["time_zone"].count(), None)}

@@ -241,3 +241,23 @@ def test_install_reduces_results_to_current_versions_once(spark, clean_snapshot,
     install(warehouse, src, "job")
     kept = spark.read.parquet(f"{warehouse.root}/staging/*/current/sample_result")
     assert kept.count() == src["sample_result"].select("res_uid").distinct().count() == _live(warehouse)["result"]
+
+
+def test_quarantine_stores_the_keys_of_each_parent_once(spark, warehouse):
+    from hydromart.plans.refresh import quarantine_orphans
+    # made-up rows: activity 2 has no station, so its result, and the limit of that, lack a parent too
+    src = {
+        "monitoring_location": spark.createDataFrame([(10,)], "mloc_uid long"),
+        "activity": spark.createDataFrame([(1, 10, 1), (2, 77, 1), (3, None, 1), (None, 10, 1)],
+                                          "act_uid long, mloc_uid long, act_last_change long"),
+        "activity_metric": spark.createDataFrame([(1, 1), (2, 2), (3, None), (3, None)], "actmet_uid long, act_uid long"),
+        "sample_result": spark.createDataFrame([(1, 1, 1), (2, 1, 1), (2, 2, 2), (3, None, 1)],
+                                               "res_uid long, act_uid long, res_last_change long"),
+        "result_detect_quant_limit": spark.createDataFrame([(1, 1), (2, 2)], "rdqlmt_uid long, res_uid long"),
+        "result_lab_sample_prep": spark.createDataFrame([(1, 3), (2, 2)], "rlsprp_uid long, res_uid long")}
+    clean = quarantine_orphans(src, warehouse, f"{warehouse.root}/clean")
+    kept = {k.child: sorted(str(r[0]) for r in clean[k.child].select(k.child_key).collect()) for k in FOREIGN_KEYS}
+    assert kept == {"activity": ["1", "3", "None"], "activity_metric": ["1", "3", "3"], "sample_result": ["1", "3"],
+                    "result_detect_quant_limit": ["1"], "result_lab_sample_prep": ["1"]}
+    assert warehouse.read_state("quarantine_result_activity").count() == 2  # both versions
+    assert len([f for f in os.listdir(f"{warehouse.root}/clean") if f.startswith("parents_")]) == 3

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from hydromart import jobs
 from hydromart.operators import assessment
+from hydromart.plans import pieces
 from hydromart.plans.pieces import write_key_pieces
-from hydromart.session import fresh_folder
+from hydromart.session import cut_lineage, fresh_folder
 
 RESULT = ("res_uid long, act_uid long, org_uid long, chr_uid long, res_measure string, msunt_uid long, "
           "ressta_uid long, res_detect_cond string, sample_fraction string")
@@ -79,6 +80,20 @@ def test_key_pieces(spark):
     assert empty.isEmpty()
 
 
+def test_key_pieces_number_rows_where_they_are(spark, monkeypatch):
+    """Rows are stored in key order with their place, so no later step sorts ranges to number them."""
+    stored = []
+    monkeypatch.setattr(pieces, "cut_lineage", lambda df, purpose: stored.append(cut_lineage(df, purpose)) or stored[-1])
+    df = spark.range(1, 2501).selectExpr("(id * 7919) % 100003 - 50000 as k", "if(id % 3 = 0, null, 'x') as v")
+    folder = fresh_folder(spark, "pieces-test")
+    got = pieces.write_key_pieces(df.repartition(5), "k", folder, max_rows=700)
+    keys = sorted(r.k for r in df.collect())
+    assert [r.k for r in stored[0].orderBy("_placed").collect()] == keys
+    assert sorted(map(tuple, got.collect())) == [
+        (i, part[0], part[-1], len(part)) for i, part in enumerate(keys[n:n + 700] for n in range(0, 2500, 700))]
+    assert spark.read.parquet(folder).select("k", "v").exceptAll(df).isEmpty()
+
+
 def test_staged_key_ranges(spark, odd_root):
     got = jobs.staged_key_ranges(spark, odd_root).groupBy("table_name").sum("row_count").collect()
     assert dict(map(tuple, got)) == {

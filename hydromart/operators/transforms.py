@@ -5,6 +5,11 @@ tables), stamped with the data source id.  Parents and lookups are attached with
 joins, so a dangling or NULL key leaves the row in place with NULL attributes.  Facts
 join their parent on its key after both are reduced to current versions; lookups are
 small and broadcast by the planner.
+
+Metrics and limits can repeat, and repeats leave once the rows are together by key.  With
+``by_key``, for callers that store them in key order, one shuffle serves both: rows are
+dealt to partitions by ranges of their key, repeats leave there, and code lists, which stay
+small, are broadcast so that the rows stay where they are.
 """
 
 from __future__ import annotations
@@ -24,6 +29,14 @@ def _source(source_id: int):
     return F.lit(source_id).cast("int").alias("data_source_id")
 
 
+def _one_per_key(rows: DataFrame, key: str, parents: DataFrame, parent_key: str, by_key: bool) -> DataFrame:
+    """Rows that have a key, one for each, with what their parents add."""
+    rows = rows.where(F.col(key).isNotNull())
+    if by_key:
+        return rows.join(parents, parent_key, "left").repartitionByRange(key).dropDuplicates([key])
+    return rows.dropDuplicates([key]).join(parents, parent_key, "left")
+
+
 def build_station(monitoring_location: DataFrame, organization: DataFrame, ref_code: DataFrame,
                   source_id: int = DATA_SOURCE_ID) -> DataFrame:
     """One row per monitoring location with organisation, site type and geography."""
@@ -70,16 +83,16 @@ def _activity_sites(activity: DataFrame, monitoring_location: DataFrame,
 
 def build_activity_metric(activity_metric: DataFrame, activity: DataFrame,
                           monitoring_location: DataFrame, ref_code: DataFrame,
-                          source_id: int = DATA_SOURCE_ID, current: bool = False) -> DataFrame:
+                          source_id: int = DATA_SOURCE_ID, current: bool = False,
+                          by_key: bool = False) -> DataFrame:
     """One row per metric with its activity, station, metric type and unit."""
     acts = _activity_sites(activity, monitoring_location, current)
     mtype = snapshot_codes(ref_code, "metric_type", "mettyp_uid", "metric_type")
     unit = snapshot_codes(ref_code, "measurement_unit", "msunt_uid", "unit")
-    met = activity_metric.where(F.col("actmet_uid").isNotNull()).dropDuplicates(["actmet_uid"])
     return (
-        met.join(acts, "act_uid", "left")
-        .join(mtype, "mettyp_uid", "left")
-        .join(unit, "msunt_uid", "left")
+        _one_per_key(activity_metric, "actmet_uid", acts, "act_uid", by_key)
+        .join(F.broadcast(mtype) if by_key else mtype, "mettyp_uid", "left")
+        .join(F.broadcast(unit) if by_key else unit, "msunt_uid", "left")
         .select("actmet_uid", _source(source_id), "act_uid", "act_id", "site_id", "metric_type",
                 "actmet_value", "actmet_score", "unit")
     )
@@ -108,18 +121,16 @@ def build_result(sample_result: DataFrame, activity: DataFrame, monitoring_locat
 
 def build_detection_limit(result_detect_quant_limit: DataFrame, sample_result: DataFrame,
                           ref_code: DataFrame, source_id: int = DATA_SOURCE_ID,
-                          current: bool = False) -> DataFrame:
+                          current: bool = False, by_key: bool = False) -> DataFrame:
     """One row per detection or quantitation limit with result, type, value and unit."""
     res = (sample_result if current else current_results(sample_result)).select(
         "res_uid", "act_uid")
     ltype = snapshot_codes(ref_code, "detection_quant_limit_type", "dqltyp_uid", "limit_type")
     unit = snapshot_codes(ref_code, "measurement_unit", "msunt_uid", "unit")
-    lim = (result_detect_quant_limit.where(F.col("rdqlmt_uid").isNotNull())
-           .dropDuplicates(["rdqlmt_uid"]))
     return (
-        lim.join(res, "res_uid", "left")
-        .join(ltype, "dqltyp_uid", "left")
-        .join(unit, "msunt_uid", "left")
+        _one_per_key(result_detect_quant_limit, "rdqlmt_uid", res, "res_uid", by_key)
+        .join(F.broadcast(ltype) if by_key else ltype, "dqltyp_uid", "left")
+        .join(F.broadcast(unit) if by_key else unit, "msunt_uid", "left")
         .select("rdqlmt_uid", _source(source_id), "res_uid", "act_uid", "limit_type",
                 F.col("rdqlmt_measure").alias("limit_text"),
                 decimal_value("rdqlmt_measure").alias("limit_value"), "unit")

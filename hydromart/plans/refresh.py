@@ -133,10 +133,11 @@ def quarantine_orphans(src: dict[str, DataFrame], warehouse: Warehouse, folder:
 
 
 def build_warehouse_tables(src: dict[str, DataFrame], source_id: int = DATA_SOURCE_ID,
-                           current: bool = False) -> dict[str, DataFrame]:
+                           current: bool = False, by_key: bool = False) -> dict[str, DataFrame]:
     """The seven warehouse tables from (staged) snapshot tables.
 
     ``current`` says that activities and results hold one version per key already.
+    ``by_key`` deals the tables of ``DEALT`` to partitions by ranges of their key.
     """
     acts = src["activity"] if current else current_activities(src["activity"])
     res = src["sample_result"] if current else current_results(src["sample_result"])
@@ -146,17 +147,20 @@ def build_warehouse_tables(src: dict[str, DataFrame], source_id: int = DATA_SOUR
         "activity": transforms.build_activity(acts, loc, ref, src["time_zone"], source_id,
                                               current=True),
         "activity_metric": transforms.build_activity_metric(src["activity_metric"], acts, loc,
-                                                            ref, source_id, current=True),
+                                                            ref, source_id, current=True, by_key=by_key),
         "result": transforms.build_result(res, acts, loc, src["characteristic"], ref, source_id,
                                           current=True),
         "detection_limit": transforms.build_detection_limit(src["result_detect_quant_limit"],
-                                                            res, ref, source_id, current=True),
+                                                            res, ref, source_id, current=True, by_key=by_key),
         "summary": summaries.build_summaries(loc, acts, res),
         "code": summaries.build_codes(loc, acts, res, src["organization"],
                                       src["characteristic"], ref),
     }
 
 
+# Warehouse tables whose rows can be built in ranges of their key, as they are stored.
+DEALT = ("activity_metric", "detection_limit")
+
 # What the warehouse tables use of the versioned snapshot tables.
 VERSIONED_COLUMNS = {
     "activity": ("act_uid", "act_id", "org_uid", "mloc_uid", "actyp_uid", "acmed_uid", "act_start_time",
@@ -194,9 +198,9 @@ def install(warehouse: Warehouse, src: dict[str, DataFrame], job_id: str | None,
     run_id = f"install-{uuid.uuid4().hex[:12]}"
     current = {name: _stored(whole_versions(src[name].select(*VERSIONED_COLUMNS[name]), *VERSIONED[name]),
                              f"{warehouse.root}/staging/{run_id}/current/{name}") for name in VERSIONED}
-    built = build_warehouse_tables({**src, **current}, source_id, current=True)
+    built = build_warehouse_tables({**src, **current}, source_id, current=True, by_key=True)
     staged = dict(zip(WAREHOUSE_TABLES, run_concurrently(
-        [lambda t=t: warehouse.stage(built[t], t, run_id) for t in WAREHOUSE_TABLES])))
+        [lambda t=t: warehouse.stage(built[t], t, run_id, dealt=t in DEALT) for t in WAREHOUSE_TABLES])))
     warehouse.publish(staged, source_id)
     warehouse.record_last_load(source_id, job_id)
 
@@ -292,10 +296,10 @@ def run_refresh(spark: SparkSession, snapshot_root: str, warehouse: Warehouse,
     src = quarantine_orphans(src, warehouse, f"{staging}/clean", config.keys)
     done("quarantine")
 
-    built = build_warehouse_tables(src, config.source_id, current=True)
+    built = build_warehouse_tables(src, config.source_id, current=True, by_key=True)
     entity_tables = [t for t in WAREHOUSE_TABLES if t not in ("summary", "code")]
     staged = dict(zip(entity_tables, run_concurrently(
-        [lambda t=t: warehouse.stage(built[t], t, run_id) for t in entity_tables])))
+        [lambda t=t: warehouse.stage(built[t], t, run_id, dealt=t in DEALT) for t in entity_tables])))
     done("transform")
     staged.update(zip(("summary", "code"), run_concurrently(
         [lambda t=t: warehouse.stage(built[t], t, run_id) for t in ("summary", "code")])))

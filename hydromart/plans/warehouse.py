@@ -72,14 +72,17 @@ class Warehouse:
 
     # --- staging --------------------------------------------------------------------
 
-    def stage(self, df: DataFrame, table: str, run_id: str) -> str:
-        """Write a warehouse table for one source to a new folder; returns the folder."""
+    def stage(self, df: DataFrame, table: str, run_id: str, dealt: bool = False) -> str:
+        """Write a warehouse table for one source to a new folder; returns the folder.
+
+        ``dealt`` says that its partitions hold ranges of the key already.
+        """
         path = f"{self.root}/staging/{run_id}/{table}"
         data = df.drop("data_source_id") if "data_source_id" in df.columns else df
         key = CLUSTER_KEYS.get(table)
         options = {"compression": "zstd"}
         if key and key in data.columns:
-            data = data.repartitionByRange(key).sortWithinPartitions(key)
+            data = (data if dealt else data.repartitionByRange(key)).sortWithinPartitions(key)
             options |= {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
         data.write.options(**options).parquet(path)
         return path

@@ -8,6 +8,7 @@ import tempfile
 
 from conftest import data_dir
 from hydromart import jobs
+from hydromart.operators.transforms import build_detection_limit
 from hydromart.operators.versions import whole_versions
 from hydromart.plans.warehouse import Warehouse
 
@@ -66,3 +67,18 @@ def test_whole_versions_are_the_latest_ones(spark):
                                  "k long, changed long, v string")
     whole = whole_versions(rows, "k", "changed")
     assert sorted(map(tuple, whole.collect())) == [(1, 7, None), (2, 3, "only")]
+
+
+def test_limits_are_dealt_once_for_storing_and_repeats(spark):
+    """Limit 2 comes twice and one has no key; both ways of building give the same rows."""
+    limits = spark.createDataFrame([(k, k % 5, 1, "0.5", 1) for k in [2, *range(40)]] + [(None, 1, 1, "9", 1)],
+                                   "rdqlmt_uid long, res_uid long, dqltyp_uid long, rdqlmt_measure string, msunt_uid long")
+    res = spark.createDataFrame([(1, 10), (2, None), (None, 7)], "res_uid long, act_uid long")
+    codes = spark.createDataFrame([("measurement_unit", 1, "mg/l", "snapshot")],
+                                  "code_table string, code_uid long, code_value string, origin string")
+    plain, dealt = (build_detection_limit(limits, res, codes, current=True, by_key=b) for b in (False, True))
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, plain.collect())) and dealt.count() == 40
+    plan = plan_of(dealt.sortWithinPartitions("rdqlmt_uid"))
+    above = plan[:plan.index("rangepartitioning")]  # nothing moves rows again, and repeats leave in key order
+    assert "hashpartitioning(rdqlmt_uid" not in plan and "SortMergeJoin" not in above
+    assert above.count("Sort [rdqlmt_uid") == 1 and above.index("SortAggregate") < above.index("Sort [rdqlmt_uid")
